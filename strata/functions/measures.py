@@ -9,13 +9,14 @@ from strata.functions.casts import MONEY_TYPE
 
 
 def product_volume(length: Column, height: Column, width: Column) -> Column:
-    """Length x height x width as an integer; NULL when any factor is NULL."""
-    return (length * height * width).cast("int")
+    """Length x height x width as an integer; NULL when any factor is NULL
+    or the product overflows 32 bits."""
+    return F.try_multiply(F.try_multiply(length, height), width).try_cast("int")
 
 
 def item_total_value(price: Column, freight: Column) -> Column:
-    """Price plus freight, kept at money precision."""
-    return (price + freight).cast(MONEY_TYPE)
+    """Price plus freight at money precision; NULL if it does not fit."""
+    return (price + freight).try_cast(MONEY_TYPE)
 
 
 def delivery_metrics(

@@ -17,7 +17,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, asked of the cluster's file system."""
+    try:
+        jvm = spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    except Exception:
+        return True  # no JVM access (remote session): let the reader decide
+
+
 def _read(spark: SparkSession, path: str, schema: T.StructType | None) -> DataFrame | None:
+    if not path_exists(spark, path):
+        return None
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
