@@ -124,3 +124,72 @@ def delivery_days_quantiles(fact: DataFrame, customers: DataFrame) -> DataFrame:
         F.percentile_approx("days_to_deliver", 0.5, QUANTILE_ACCURACY).cast("int").alias("p50"),
         F.percentile_approx("days_to_deliver", 0.9, QUANTILE_ACCURACY).cast("int").alias("p90"),
     )
+
+
+# ----------------------------------------------------------------- reference SQL
+# DuckDB statements over the fact (CTE ``fact``) and dimensions for the
+# newest snapshot.
+
+
+def _over_star(select: str) -> str:
+    from strata.plans.star import DIM_CUSTOMERS_SELECT, DIM_PRODUCTS_SELECT, FACT_ORDER_ITEMS_SELECT
+    from strata.plans.typed import TYPED_CTES
+
+    return (
+        f"WITH {TYPED_CTES},\nfact AS ({FACT_ORDER_ITEMS_SELECT}),\n"
+        f"dim_c AS ({DIM_CUSTOMERS_SELECT}),\ndim_p AS ({DIM_PRODUCTS_SELECT})\n{select}"
+    )
+
+
+MONTHLY_ORDER_SUMMARY_SQL = _over_star("""
+SELECT strftime(order_purchase_date, '%Y-%m') AS year_month, count(DISTINCT order_id) AS orders,
+  count(*) AS items, count(DISTINCT customer_unique_id) AS buyers, sum(price) AS item_value,
+  sum(freight_value) AS freight, sum(total_value) AS total
+FROM fact GROUP BY 1""")
+
+SELLER_DELIVERY_SCORECARD_SQL = _over_star("""
+SELECT seller_id, count(*) AS items, sum(total_value) AS total, count(days_to_deliver) AS delivered,
+  count(*) FILTER (WHERE delivered_on_time) AS on_time,
+  CASE WHEN count(delivered_on_time) > 0
+       THEN (count(*) FILTER (WHERE delivered_on_time)) / count(delivered_on_time) END AS on_time_share,
+  avg(days_to_deliver) AS mean_days_to_deliver
+FROM fact GROUP BY seller_id""")
+
+CATEGORY_SALES_SQL = _over_star("""
+SELECT p.product_category_name_en, count(*) AS items, count(DISTINCT f.product_id) AS products,
+  sum(f.total_value) AS total
+FROM fact f LEFT JOIN dim_p p ON f.product_id = p.product_id
+GROUP BY p.product_category_name_en""")
+
+STATE_MONTHLY_SALES_SQL = _over_star("""
+SELECT c.customer_state, strftime(f.order_purchase_date, '%Y-%m') AS year_month,
+  count(DISTINCT f.order_id) AS orders, sum(f.total_value) AS total
+FROM fact f JOIN dim_c c ON f.customer_unique_id = c.customer_unique_id
+GROUP BY 1, 2""")
+
+PAYMENT_TYPE_MIX_SQL = _over_star("""
+SELECT payment_type, payment_installments, count(DISTINCT order_id) AS orders, sum(total_value) AS total
+FROM fact GROUP BY 1, 2""")
+
+REVIEW_SCORE_BY_DELAY_SQL = _over_star("""
+SELECT days_delivery_vs_estimate, count(*) AS orders, avg(review_score) AS mean_score,
+  count(*) FILTER (WHERE review_score IN (1, 2)) AS low_scores
+FROM (SELECT DISTINCT order_id, days_delivery_vs_estimate, review_score FROM fact
+      WHERE days_delivery_vs_estimate IS NOT NULL AND review_score IS NOT NULL)
+GROUP BY 1""")
+
+REPEAT_BUYER_SHARE_SQL = _over_star("""
+SELECT strftime(first_order_date, '%Y-%m') AS first_month, count(*) AS buyers,
+  count(*) FILTER (WHERE total_orders > 1) AS repeat_buyers,
+  (count(*) FILTER (WHERE total_orders > 1)) / count(*) AS repeat_share
+FROM dim_c GROUP BY 1""")
+
+REPORTS_SQL = {
+    "monthly_order_summary": MONTHLY_ORDER_SUMMARY_SQL,
+    "seller_delivery_scorecard": SELLER_DELIVERY_SCORECARD_SQL,
+    "category_sales": CATEGORY_SALES_SQL,
+    "state_monthly_sales": STATE_MONTHLY_SALES_SQL,
+    "payment_type_mix": PAYMENT_TYPE_MIX_SQL,
+    "review_score_by_delay": REVIEW_SCORE_BY_DELAY_SQL,
+    "repeat_buyer_share": REPEAT_BUYER_SHARE_SQL,
+}

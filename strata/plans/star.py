@@ -217,3 +217,99 @@ class StarLayer:
             }[name]
             self._tables[name] = build()
         return self._tables[name]
+
+
+# ----------------------------------------------------------------- reference SQL
+# DuckDB statements stating each star table for the newest snapshot, over
+# the typed tables as CTEs (see strata.plans.typed.with_typed).
+
+ORDER_PAYMENT_SUMMARY_SELECT = """
+SELECT order_id, payment_type, payment_installments FROM (
+  SELECT order_id, payment_type,
+    max(payment_installments) OVER (PARTITION BY order_id) AS payment_installments,
+    row_number() OVER (PARTITION BY order_id ORDER BY payment_value DESC NULLS FIRST,
+                       payment_sequential ASC NULLS LAST, payment_type ASC NULLS LAST) AS rn
+  FROM s_order_payments
+) WHERE rn = 1"""
+
+ORDER_LATEST_REVIEW_SELECT = """
+SELECT order_id, review_id, review_score FROM (
+  SELECT order_id, review_id, review_score,
+    row_number() OVER (PARTITION BY order_id ORDER BY review_answer_ts DESC NULLS FIRST,
+                       review_id ASC NULLS LAST, review_score ASC NULLS LAST) AS rn
+  FROM s_order_reviews
+) WHERE rn = 1"""
+
+FACT_ORDER_ITEMS_SELECT = f"""
+SELECT i.order_id, i.order_item_id, c.customer_unique_id, i.product_id, i.seller_id,
+  CAST(o.order_purchase_ts AS DATE) AS order_purchase_date, o.order_status, i.price, i.freight_value,
+  TRY_CAST(i.price + i.freight_value AS DECIMAL(12,2)) AS total_value,
+  p.payment_type, p.payment_installments, r.review_score,
+  o.order_approved_at, o.delivered_carrier_at, o.delivered_customer_at, o.estimated_delivery_at,
+  CAST(CAST(o.delivered_customer_at AS DATE) - CAST(o.order_purchase_ts AS DATE) AS INTEGER) AS days_to_deliver,
+  CAST(CAST(o.delivered_customer_at AS DATE) - CAST(o.estimated_delivery_at AS DATE) AS INTEGER) AS days_delivery_vs_estimate,
+  o.delivered_customer_at <= o.estimated_delivery_at AS delivered_on_time
+FROM s_order_items i
+JOIN s_orders o ON i.order_id = o.order_id
+LEFT JOIN ({ORDER_PAYMENT_SUMMARY_SELECT}) p ON p.order_id = i.order_id
+LEFT JOIN ({ORDER_LATEST_REVIEW_SELECT}) r ON r.order_id = i.order_id
+JOIN s_customers c ON c.customer_id = o.customer_id"""
+
+DIM_CUSTOMERS_SELECT = """
+SELECT customer_unique_id,
+  max(customer_city) FILTER (WHERE rn = 1) AS customer_city,
+  max(customer_state) FILTER (WHERE rn = 1) AS customer_state,
+  CAST(min(order_purchase_ts) AS DATE) AS first_order_date,
+  CAST(max(order_purchase_ts) AS DATE) AS last_order_date,
+  CAST(count(DISTINCT order_id) AS INTEGER) AS total_orders
+FROM (
+  SELECT o.order_id, o.order_purchase_ts, c.customer_unique_id, c.customer_city, c.customer_state,
+    row_number() OVER (PARTITION BY c.customer_unique_id ORDER BY o.order_purchase_ts DESC NULLS LAST,
+      o.order_id DESC NULLS LAST, c.customer_city DESC NULLS LAST, c.customer_state DESC NULLS LAST) AS rn
+  FROM s_orders o JOIN s_customers c ON o.customer_id = c.customer_id
+) GROUP BY customer_unique_id"""
+
+PERSON_ACTIVITY_SELECT = """
+SELECT c.customer_unique_id,
+  CAST(min(o.order_purchase_ts) AS DATE) AS first_order_date,
+  CAST(max(o.order_purchase_ts) AS DATE) AS last_order_date,
+  count(DISTINCT o.order_id) AS total_orders
+FROM s_orders o JOIN s_customers c ON o.customer_id = c.customer_id
+GROUP BY c.customer_unique_id"""
+
+DIM_PRODUCTS_SELECT = """
+SELECT product_id, product_category_name, product_category_name_en, product_name_length,
+  product_description_length, product_photos_qty, product_weight_g, product_length_cm,
+  product_height_cm, product_width_cm,
+  TRY_CAST(CAST(product_length_cm AS BIGINT) * product_height_cm * product_width_cm AS INTEGER) AS product_volume_cm3
+FROM s_products"""
+
+DIM_SELLERS_SELECT = "SELECT seller_id, seller_city, seller_state FROM s_sellers"
+
+DIM_DATES_SELECT = """
+SELECT CAST(d AS DATE) AS date_key, CAST(year(d) AS SMALLINT) AS year, CAST(quarter(d) AS SMALLINT) AS quarter,
+  CAST(month(d) AS SMALLINT) AS month, monthname(d) AS month_name, CAST(week(d) AS SMALLINT) AS week_of_year,
+  CAST(dayofweek(d) AS SMALLINT) AS day_of_week, dayname(d) AS day_name, dayofweek(d) IN (0, 6) AS is_weekend,
+  strftime(d, '%Y-%m') AS year_month
+FROM (
+  SELECT unnest(generate_series(CAST(min(order_purchase_ts) AS DATE), CAST(max(order_purchase_ts) AS DATE), INTERVAL 1 DAY)) AS d
+  FROM s_orders HAVING min(order_purchase_ts) IS NOT NULL
+)"""
+
+
+def _star_sql(select: str) -> str:
+    from strata.plans.typed import with_typed
+
+    return with_typed(select)
+
+
+STAR_SQL = {
+    "order_payment_summary": _star_sql(ORDER_PAYMENT_SUMMARY_SELECT),
+    "order_latest_review": _star_sql(ORDER_LATEST_REVIEW_SELECT),
+    "fact_order_items": _star_sql(FACT_ORDER_ITEMS_SELECT),
+    "dim_customers": _star_sql(DIM_CUSTOMERS_SELECT),
+    "person_activity": _star_sql(PERSON_ACTIVITY_SELECT),
+    "dim_products": _star_sql(DIM_PRODUCTS_SELECT),
+    "dim_sellers": _star_sql(DIM_SELLERS_SELECT),
+    "dim_dates": _star_sql(DIM_DATES_SELECT),
+}
