@@ -6,8 +6,6 @@ so comparing two versions costs one shuffle and no join.
 
 from __future__ import annotations
 
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -71,21 +69,21 @@ def late_arriving_orders(raw_orders: DataFrame, snapshots: list[tuple[str, objec
     )
 
 
-def _fold(s: str | None) -> str | None:
-    if s is None:
-        return None
-    decomposed = unicodedata.normalize("NFD", s.lower())
-    return "".join(ch for ch in decomposed if not unicodedata.combining(ch))
+def fold_text(c: F.Column) -> F.Column:
+    """Lower-case and strip accents (canonical decomposition without
+    combining marks): an Arrow-batched pandas UDF, applied to distinct
+    spellings only.  The function is built here so that it is shipped to the
+    executors by value and needs nothing but the standard library there."""
 
+    def fold_series(values: pd.Series) -> pd.Series:
+        import unicodedata
 
-def fold_series(values: pd.Series) -> pd.Series:
-    """Lower-case and strip accents (canonical decomposition without
-    combining marks); a vectorised helper applied to distinct spellings."""
-    return values.map(_fold, na_action="ignore")
+        def fold(s: str) -> str:
+            decomposed = unicodedata.normalize("NFD", s.lower())
+            return "".join(ch for ch in decomposed if not unicodedata.combining(ch))
 
+        return values.map(fold, na_action="ignore")
 
-def fold_text(c: F.Column) -> F.Column:
-    """Column form of :func:`fold_series` (an Arrow-batched pandas UDF)."""
     return F.pandas_udf(fold_series, "string")(c)
 
 

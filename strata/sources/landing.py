@@ -65,19 +65,28 @@ def snapshot_fingerprint(files: DataFrame, group_col: str | None = None) -> Data
     return agg.select(*keys, F.substring(F.sha2(F.col("_text"), 256), 1, 16).alias("fingerprint"))
 
 
-def read_records(spark: SparkSession, paths: list[str] | str, schema: T.StructType) -> DataFrame:
+def read_records(
+    spark: SparkSession, paths: list[str] | str, schema: T.StructType, line_sep: str = "\n"
+) -> DataFrame:
     """Parse landed CSV records (header skipped, columns by position) and flag
     records with the wrong field count.
 
+    ``line_sep`` ends a record.  Setting it keeps line breaks inside quoted
+    fields exactly as written (``\r\n`` stays ``\r\n``); without it the
+    parser would normalise them.
+
     Returns the schema's columns plus ``_path`` and ``_malformed``.  Parsing
     is permissive so one bad file does not fail the others; callers decide
-    per file from ``_malformed``."""
+    per file from ``_malformed``.  Spark refuses a query that reads only the
+    malformed flag from a raw scan, so such counts either keep a data column
+    or run over the persisted records."""
     full = T.StructType(schema.fields + [T.StructField("_corrupt", T.StringType())])
     df = (
         spark.read.options(**CSV_OPTIONS)
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", "_corrupt")
         .option("enforceSchema", "true")
+        .option("lineSep", line_sep)
         .schema(full)
         .csv(paths)
     )
@@ -88,7 +97,9 @@ def read_records(spark: SparkSession, paths: list[str] | str, schema: T.StructTy
     )
 
 
-def csv_record_count(spark: SparkSession, landing_dir: str, pattern: str = "*.csv") -> DataFrame:
+def csv_record_count(
+    spark: SparkSession, landing_dir: str, pattern: str = "*.csv", line_sep: str = "\n"
+) -> DataFrame:
     """Data records per file (a quoted line break does not start a record;
     the header is not counted; a header-only file gives 0)."""
     files = list_files(spark, landing_dir, pattern)
@@ -97,6 +108,7 @@ def csv_record_count(spark: SparkSession, landing_dir: str, pattern: str = "*.cs
         spark.read.options(**CSV_OPTIONS)
         .option("mode", "PERMISSIVE")
         .option("enforceSchema", "true")
+        .option("lineSep", line_sep)
         .schema(one)
         .option("pathGlobFilter", pattern)
         .csv(landing_dir)
