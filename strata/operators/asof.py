@@ -24,16 +24,18 @@ def asof_latest(
     targets: DataFrame,
     target_key: str,
     target_time: str,
+    targets_bounded: bool = False,
 ) -> DataFrame:
     """Per target row and event group, the ``value_col`` of the newest event with
     ``time_col <= target_time``; ties go to the greatest value.
 
     Returns ``target_key, group_col, value_col``; groups with no event at or
-    before a target's time produce no row for it.
+    before a target's time produce no row for it.  ``targets_bounded`` says
+    the caller has already bounded the targets (e.g. a single snapshot), so
+    they are broadcast without counting them first.
     """
-    t = broadcast_if_bounded(
-        targets.select(F.col(target_key).alias("_tk"), F.col(target_time).alias("_tt"))
-    )
+    t = targets.select(F.col(target_key).alias("_tk"), F.col(target_time).alias("_tt"))
+    t = F.broadcast(t) if targets_bounded else broadcast_if_bounded(t)
     joined = events.join(t, events[time_col] <= t["_tt"], "inner")
     newest = joined.groupBy("_tk", group_col).agg(
         F.max(F.struct(F.col(time_col).alias("t"), F.col(value_col).alias("v"))).alias("_n")

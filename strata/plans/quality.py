@@ -312,13 +312,16 @@ def transform_null_check(typed, star) -> DataFrame:
 # --------------------------------------------------------------------------- layer reports
 
 
-def _key_checks(df: DataFrame, table: str, key: list[str], with_unique: bool = True) -> DataFrame:
-    """not_empty, pk_null_<col> and pk_unique_<cols> from one aggregate."""
+def _key_aggs(key: list[str], with_unique: bool = True) -> list[Column]:
     aggs = [F.count(F.lit(1)).alias("_rows")]
     aggs += [F.count_if(F.col(c).isNull()).alias(f"_n{i}") for i, c in enumerate(key)]
     if with_unique:
         aggs.append(F.count_distinct(key_struct(key)).alias("_keys"))
-    wide = df.agg(*aggs)
+    return aggs
+
+
+def _key_entries(table: str, key: list[str], with_unique: bool = True) -> list[Column]:
+    """not_empty, pk_null_<col> and pk_unique_<cols> from :func:`_key_aggs`."""
     entries = [
         _result(table, "not_empty", F.col("_rows") > 0, "error", F.struct(F.col("_rows").alias("row_count")))
     ]
@@ -347,36 +350,38 @@ def _key_checks(df: DataFrame, table: str, key: list[str], with_unique: bool = T
                 F.struct(F.array(*[F.lit(c) for c in key]).alias("pk_cols"), dupes.alias("duplicate_rows")),
             )
         )
-    return _results(wide, entries)
+    return entries
+
+
+def _key_checks(df: DataFrame, table: str, key: list[str], with_unique: bool = True) -> DataFrame:
+    """not_empty, pk_null_<col> and pk_unique_<cols> from one aggregate."""
+    return _results(df.agg(*_key_aggs(key, with_unique)), _key_entries(table, key, with_unique))
 
 
 def typed_table_checks(wh: Warehouse, typed, name: str) -> DataFrame:
-    """Per-table checks of one typed table."""
+    """Per-table checks of one typed table: key checks and cast losses from
+    one aggregate over the table, and the retention ratio against its raw
+    table from one aggregate over both."""
     spec = TYPED[name]
     df = typed[name]
-    frames = [_key_checks(df, name, list(spec.key))]
+    key = list(spec.key)
     exprs = _cast_loss_exprs(name)
-    if exprs:
-        wide = df.agg(*[e.alias(f"_c{i}") for i, (_, _, e) in enumerate(exprs)])
-        frames.append(
-            _results(
-                wide,
-                [
-                    _result(
-                        name,
-                        f"cast_nulls_{col}",
-                        F.col(f"_c{i}") == 0,
-                        "warning",
-                        F.struct(
-                            F.lit(col).alias("column"),
-                            F.lit(src).alias("bronze_column"),
-                            F.col(f"_c{i}").alias("cast_failures"),
-                        ),
-                    )
-                    for i, (col, src, _) in enumerate(exprs)
-                ],
-            )
+    wide = df.agg(*_key_aggs(key), *[e.alias(f"_c{i}") for i, (_, _, e) in enumerate(exprs)])
+    entries = _key_entries(name, key) + [
+        _result(
+            name,
+            f"cast_nulls_{col}",
+            F.col(f"_c{i}") == 0,
+            "warning",
+            F.struct(
+                F.lit(col).alias("column"),
+                F.lit(src).alias("bronze_column"),
+                F.col(f"_c{i}").alias("cast_failures"),
+            ),
         )
+        for i, (col, src, _) in enumerate(exprs)
+    ]
+    frames = [_results(wide, entries)]
     raw = wh.raw_at(name, typed.effective(name))
     counts = _pair_counts(df, raw)
     r = _ratio(F.col("num_rows"), F.col("den_rows"))

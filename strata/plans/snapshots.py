@@ -58,22 +58,23 @@ def snapshot_order(manifest: DataFrame) -> list[tuple[str, object]]:
     )
 
 
-def effective_snapshots_for(manifest: DataFrame, targets: DataFrame) -> DataFrame:
+def effective_snapshots_for(manifest: DataFrame, targets: DataFrame, single: bool = False) -> DataFrame:
     """``snapshot_id, table_name, effective_snapshot_id`` for every target
-    snapshot in ``targets`` (a DataFrame with ``snapshot_id``)."""
+    snapshot in ``targets`` (a DataFrame with ``snapshot_id``; ``single``
+    when it holds at most one)."""
     cutoffs = snapshot_cutoffs(manifest).join(targets.select("snapshot_id").distinct(), "snapshot_id")
     files = with_table(manifest).select(
         "table_name", "created_at", F.col("snapshot_id").alias("effective_snapshot_id")
     )
     return asof_latest(
-        files, "table_name", "created_at", "effective_snapshot_id", cutoffs, "snapshot_id", "cutoff"
+        files, "table_name", "created_at", "effective_snapshot_id", cutoffs, "snapshot_id", "cutoff", single
     )
 
 
 def effective_snapshots(manifest: DataFrame, target: str) -> DataFrame:
     """``table_name, effective_snapshot_id`` as of snapshot ``target``."""
     targets = manifest.where(F.col("snapshot_id") == F.lit(target)).select("snapshot_id").limit(1)
-    return effective_snapshots_for(manifest, targets).select("table_name", "effective_snapshot_id")
+    return effective_snapshots_for(manifest, targets, single=True).select("table_name", "effective_snapshot_id")
 
 
 def resolve_effective(
@@ -81,9 +82,10 @@ def resolve_effective(
 ) -> dict[str, str]:
     """Effective snapshot per raw table as a dict; raises when the target has
     no manifest rows or a required table was never loaded by then."""
-    if not manifest.where(F.col("snapshot_id") == F.lit(target)).limit(1).collect():
-        raise LookupError(f"snapshot {target!r} has no manifest rows")
     found = {r["table_name"]: r["effective_snapshot_id"] for r in effective_snapshots(manifest, target).collect()}
+    if not found:
+        # A snapshot with manifest rows always holds at least its own files.
+        raise LookupError(f"snapshot {target!r} has no manifest rows")
     missing = sorted(set(required if required is not None else RAW_TABLES) - set(found))
     if missing:
         raise LookupError(
