@@ -294,9 +294,10 @@ def table_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     return quality.raw_table_profile(warehouse(spark, sf_dir))
 
 
-# Relative standard deviation of the distinct-count sketch: 1% keeps the
-# estimate within a few percent of the exact count.
-APPROX_RSD = 0.01
+# Relative standard deviation of the distinct-count sketch: 1.5% (2^13
+# registers, about 1.2% in practice) keeps the estimate within 5% of the
+# exact count with a wide margin.
+APPROX_RSD = 0.015
 
 
 def approx_table_profile(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -29,32 +29,46 @@ def table_profile(
     approx_rsd: float | None = None,
 ) -> DataFrame:
     """Per group and column: ``rows``, ``nulls`` and the group's ``surplus`` rows
-    per key.  With ``approx_rsd`` the distinct key count is replaced by a
+    per key.  With ``approx_rsd`` the surplus is replaced by a
     ``distinct_estimate`` of each column's non-NULL values (HyperLogLog++),
-    which needs no exact distinct and so no extra shuffle of values.
+    which needs no exact distinct and so no shuffle of the values.
     """
+    if approx_rsd is not None:
+        return _approx_profile(df, group_cols, columns, approx_rsd)
     aggs = [F.count(F.lit(1)).alias("_rows")]
     aggs += [F.count_if(F.col(c).isNull()).alias(f"_n{i}") for i, c in enumerate(columns)]
-    if approx_rsd is None:
-        aggs.append(F.count_distinct(key_struct(key_cols)).alias("_keys"))
-    else:
-        aggs += [
-            F.approx_count_distinct(F.col(c), approx_rsd).alias(f"_d{i}")
-            for i, c in enumerate(columns)
-        ]
+    aggs.append(F.count_distinct(key_struct(key_cols)).alias("_keys"))
     wide = df.groupBy(*group_cols).agg(*aggs)
-    entries = []
-    for i, c in enumerate(columns):
-        fields = [F.lit(c).alias("column_name"), F.col(f"_n{i}").alias("nulls")]
-        if approx_rsd is None:
-            fields.append((F.col("_rows") - F.col("_keys")).alias("surplus"))
-        else:
-            fields.append(F.col(f"_d{i}").alias("distinct_estimate"))
-        entries.append(F.struct(*fields))
-    last = "surplus" if approx_rsd is None else "distinct_estimate"
+    entries = [
+        F.struct(
+            F.lit(c).alias("column_name"),
+            F.col(f"_n{i}").alias("nulls"),
+            (F.col("_rows") - F.col("_keys")).alias("surplus"),
+        )
+        for i, c in enumerate(columns)
+    ]
     return wide.select(*group_cols, F.col("_rows").alias("rows"), F.inline(F.array(*entries))).select(
-        *group_cols, "column_name", "rows", "nulls", last
+        *group_cols, "column_name", "rows", "nulls", "surplus"
+    )
+
+
+def _approx_profile(df: DataFrame, group_cols: list[str], columns: list[str], rsd: float) -> DataFrame:
+    """Unpivot the columns in place (one row per value, no shuffle), then one
+    sketch per group and column: every aggregate buffer holds a single
+    HyperLogLog++ sketch, combined map-side."""
+    long = df.select(
+        *group_cols,
+        F.inline(
+            F.array(
+                *[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("_v")) for c in columns]
+            )
+        ),
     )
+    return long.groupBy(*group_cols, "column_name").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("_v").isNull()).alias("nulls"),
+        F.approx_count_distinct("_v", rsd).alias("distinct_estimate"),
+    ).select(*group_cols, "column_name", "rows", "nulls", "distinct_estimate")
 
 
 def rule_counts(df: DataFrame, rules: list[tuple[str, Column]]) -> DataFrame:

@@ -90,3 +90,16 @@ def test_insert_if_absent_never_rewrites(spark):
     stored = spark.createDataFrame([(1, "old")], "k int, v string")
     new = spark.createDataFrame([(1, "new"), (2, "x"), (2, "x")], "k int, v string")
     assert sorted(tuple(r) for r in insert_if_absent(new, stored, ["k"]).collect()) == [(2, "x")]
+
+
+def test_approx_profile_within_five_percent(spark):
+    rnd = random.Random(3)
+    # Made-up values for the test: one high-cardinality and one low one.
+    rows = [("s", f"id{rnd.randrange(20000)}", rnd.choice(["x", "y", None])) for _ in range(30000)]
+    df = spark.createDataFrame(rows, "snap string, a string, b string")
+    prof = {r.column_name: r for r in table_profile(df, ["snap"], ["a", "b"], ["a"], approx_rsd=0.015).collect()}
+    exact_a = len({r[1] for r in rows})
+    assert abs(prof["a"].distinct_estimate - exact_a) <= 0.05 * exact_a
+    assert prof["b"].distinct_estimate == 2
+    assert prof["b"].nulls == sum(1 for r in rows if r[2] is None)
+    assert prof["a"].rows == 30000
