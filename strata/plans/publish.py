@@ -24,7 +24,6 @@ from datetime import datetime, timezone
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from strata.operators.profile import surplus_rows
 from strata.plans import quality
@@ -34,15 +33,13 @@ from strata.plans.model import (
     RAW_TABLES,
     STAR_KEYS,
     STAR_TABLES,
-    TYPED,
     TYPED_SOURCES,
     TYPED_TABLES,
     csv_schema,
-    file_prefix,
     raw_schema,
     raw_table_name,
 )
-from strata.plans.snapshots import latest_good_snapshot, table_of_file
+from strata.plans.snapshots import latest_good_snapshot
 from strata.plans.star import StarLayer
 from strata.plans.typed import TypedLayer, typed_columns
 from strata.plans.warehouse import CHECKS_SCHEMA, EVENTS_SCHEMA, MANIFEST_SCHEMA, Warehouse
