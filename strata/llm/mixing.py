@@ -1,9 +1,9 @@
 """Mixing sources to target weights.
 
 Every source's documents are dealt by hash into blocks, about as many blocks
-as each block has documents.  A source's target decides how often each block
-is drawn; where a target falls inside a block, the documents that fill the
-remaining words are drawn alone.  The draws are then spread over the output
+as each block has documents, and a few blocks make a cell.  A source's target
+decides how often each cell is drawn; in the one cell where the target falls,
+the last draw takes only the documents that fill the remaining words.  The draws are then spread over the output
 shards by a splitting tree: each node halves its per-source block quotas with
 a multivariate hypergeometric draw, so every shard receives an exact, random
 and disjoint share of each source, and orders it on its own.
@@ -21,6 +21,9 @@ from pyspark.sql import functions as F
 
 from strata.llm.common import stored, unused_name, word_count
 
+#: Blocks of one cell; more let a source come nearer to its target.
+CELL_BLOCKS = 8
+
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], max_repeats: int) -> DataFrame:
     """Target words per source from ``source, source_size``.
@@ -151,42 +154,50 @@ def mixture(
     )
     block = F.pmod("ticket", "n_blocks").cast("int")
     here = sized.alias("d").join(sources.alias("s"), F.col("d.source").eqNullSafe(F.col("s.source")))
-    placed = here.select("source_no", block.alias("block"), "ticket", "size", "rounds", "rest")
+    placed = here.select("source_no", block.alias("block"), F.floor(block / CELL_BLOCKS).cast("int").alias("cell"), "ticket", "size", "rounds", "rest")
 
-    # How often each block is drawn, and the one block in which the target falls.
-    shuffled = Window.partitionBy("source_no").orderBy(F.xxhash64(F.lit(seed), "source_no", "block"), "block")
-    blocks = (
-        placed.groupBy("source_no", "block", "rounds", "rest")
-        .agg(F.sum("size").alias("words"))
+    # How often each cell is drawn, and the one cell in which the target falls.
+    shuffled = Window.partitionBy("source_no").orderBy(F.xxhash64(F.lit(seed), "source_no", "cell"), "cell")
+    cells = (
+        placed.groupBy("source_no", "cell", "rounds", "rest")
+        .agg(F.sum("size").alias("words"), F.collect_set("block").alias("blocks"))
         .withColumn("upto", F.sum("words").over(shuffled))
         .withColumn("room", F.col("rest") - (F.col("upto") - F.col("words")))
         .withColumn("cut", (F.col("room") > 0) & (F.col("room") < F.col("words")))
         .withColumn("copies", F.col("rounds") + F.when((F.col("room") > 0) & (F.col("words") > 0), 1).otherwise(0))
     )
-    blocks = stored(blocks.select("source_no", "block", "room", "cut", "copies"), "mix-blocks")
-    fill = F.aggregate(
-        F.array_sort(F.collect_list(F.struct("ticket", "size"))),
-        F.struct(F.col("room").alias("room"), F.array().cast("array<bigint>").alias("tickets")),
-        lambda s, d: F.when(
-            d["size"] <= s["room"] + F.lit(0.5),
-            F.struct((s["room"] - d["size"]).alias("room"), F.concat(s["tickets"], F.array(d["ticket"])).alias("tickets")),
-        ).otherwise(s),
-    )
+    cells = stored(cells.select("source_no", "cell", "blocks", "room", "cut", "copies"), "mix-cells")
+
+    # Take documents in hash order until one does not fit, then any that still do.
+    def fill(state: Column, doc: Column) -> Column:
+        fits = doc["size"] <= state["room"] + F.lit(0.5)
+        straight = fits & (F.size(state["more"]) == 0) & ~state["skipped"]
+        return F.struct(
+            F.when(fits, state["room"] - doc["size"]).otherwise(state["room"]).alias("room"),
+            (state["skipped"] | ~fits).alias("skipped"),
+            F.when(straight, doc["ticket"]).otherwise(state["upto"]).alias("upto"),
+            F.when(fits & ~straight, F.concat(state["more"], F.array(doc["ticket"]))).otherwise(state["more"]).alias("more"),
+        )
+
+    start = F.struct(F.col("room"), F.lit(False).alias("skipped"), F.lit(None).cast("long").alias("upto"), F.array().cast("array<bigint>").alias("more"))
     parts = (
-        placed.join(blocks.where("cut").select("source_no", "block", "room"), ["source_no", "block"])
-        .groupBy("source_no", "block", "room", "ticket")
+        placed.join(cells.where("cut").select("source_no", "cell", "room"), ["source_no", "cell"])
+        .groupBy("source_no", "cell", "room", "ticket")
         .agg(F.sum("size").alias("size"))
-        .groupBy("source_no", "block", "room")
-        .agg(fill["tickets"].alias("tickets"))
-        .drop("room")
+        .groupBy("source_no", "cell", "room")
+        .agg(F.array_sort(F.collect_list(F.struct("ticket", "size"))).alias("docs"))
+        .select("source_no", "cell", F.aggregate("docs", start, fill).alias("part"))
+        .select("source_no", "cell", F.struct("part.upto", "part.more").alias("part"))
     )
-    draws = blocks.where("copies > 0").select("source_no", "block", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
+    draws = cells.where("copies > 0").select("source_no", F.explode("blocks").alias("block"), "copies")
+    draws = draws.select("source_no", "block", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
     seated = (
         _shards_of_draws(draws, shard_depth, seed)
         .groupBy("source_no", "block")
         .agg(F.transform(F.array_sort(F.collect_list(F.struct("copy", "shard"))), lambda x: x["shard"]).alias("shards"))
+        .withColumn("cell", F.floor(F.col("block") / CELL_BLOCKS).cast("int"))
     )
-    used = stored(seated.join(parts, ["source_no", "block"], "left"), "mix-draws")
+    used = stored(seated.join(parts, ["source_no", "cell"], "left"), "mix-draws")
 
     inner, outer = F.col(f"{name}.ticket"), sources.select(F.struct(*sources.columns).alias("_s"))
     marked = docs.withColumn(name, mark)
@@ -195,7 +206,8 @@ def mixture(
         (F.col("_b.source_no") == F.col("_s.source_no")) & (F.col("_b.block") == F.pmod(inner, F.col("_s.n_blocks")).cast("int")),
         "left",
     )
-    whole = F.col("_b.tickets").isNull() | F.array_contains("_b.tickets", inner)
+    part = F.col("_b.part")
+    whole = part.isNull() | F.coalesce(inner <= part["upto"], F.lit(False)) | F.array_contains(part["more"], inner)
     shards = F.when(whole, F.col("_b.shards")).otherwise(F.slice("_b.shards", 1, F.greatest(F.size("_b.shards") - 1, F.lit(0))))
     return joined.withColumn(
         name,

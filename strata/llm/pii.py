@@ -121,11 +121,11 @@ class SegmentModel:
         return len(groups), out
 
     def _scores(self, span: tuple) -> np.ndarray:
-        """Score of a span for each label; only single groups may be none."""
-        score = self.weights @ span[4]
-        if span[1] - span[0] > 1:
-            score[0] = -np.inf
-        return score
+        """Score of a span for each label it can have: none for single groups,
+        a kind only for spans that pass the kind's own check."""
+        _, address, card, _, phone_length, *_ = span[4]
+        allowed = np.array([span[1] - span[0] == 1, address, card, phone_length], dtype=bool)
+        return np.where(allowed, self.weights @ span[4], -np.inf)
 
     def decode(self, text: str, run: re.Match) -> list[Span]:
         """The best segmentation's spans that are personal data."""
