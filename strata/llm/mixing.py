@@ -124,15 +124,15 @@ def mixture(
     source_col: str = "source",
     weights: Sequence[float] = (5, 2, 1),
     max_repeats: int = 3,
-    shard_depth: int = 4,
+    shard_words: int = 1 << 22,
     seed: int = 17,
 ) -> DataFrame:
     """``docs`` with one more column that says how the mix uses each row.
 
     The column (``mix``, lengthened if taken) is a struct: ``size`` in words,
     ``source_size``, ``target`` of its source and ``shards``, the output shard
-    of every copy (empty: not taken; at most ``max_repeats`` entries; there are
-    2 ** ``shard_depth`` shards).  Whole documents are taken, chosen by hash,
+    of every copy (empty: not taken; at most ``max_repeats`` entries; shards are a
+    power of two in number and hold about ``shard_words`` words).  Whole documents are taken, chosen by hash,
     so reruns agree.  NULL is a source of its own, NULL texts have size 0, and
     rows equal in id and text are taken or left together.
     """
@@ -152,6 +152,8 @@ def mixture(
         .withColumn("source_no", F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last()))),
         "mix-sources",
     )
+    words = sources.agg(F.sum("source_size")).first()[0] or 0
+    depth = max(0, int(words // shard_words)).bit_length()
     block = F.pmod("ticket", "n_blocks").cast("int")
     here = sized.alias("d").join(sources.alias("s"), F.col("d.source").eqNullSafe(F.col("s.source")))
     placed = here.select("source_no", block.alias("block"), F.floor(block / CELL_BLOCKS).cast("int").alias("cell"), "ticket", "size", "rounds", "rest")
@@ -192,7 +194,7 @@ def mixture(
     draws = cells.where("copies > 0").select("source_no", F.explode("blocks").alias("block"), "copies")
     draws = draws.select("source_no", "block", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
     seated = (
-        _shards_of_draws(draws, shard_depth, seed)
+        _shards_of_draws(draws, depth, seed)
         .groupBy("source_no", "block")
         .agg(F.transform(F.array_sort(F.collect_list(F.struct("copy", "shard"))), lambda x: x["shard"]).alias("shards"))
         .withColumn("cell", F.floor(F.col("block") / CELL_BLOCKS).cast("int"))
