@@ -1,7 +1,7 @@
 """Reusable DataFrame operators; they know nothing about orders or products."""
 
 from strata.operators.asof import asof_latest
-from strata.operators.joins import broadcast_if_bounded, lookup_enrich, orphan_rows
+from strata.operators.joins import lookup_enrich, orphan_rows
 from strata.operators.ordering import Order, asc, desc, first_row_per_key, newest_row_per_key
 from strata.operators.profile import contract_rules, rule_counts, surplus_rows, table_profile
 
@@ -9,7 +9,6 @@ __all__ = [
     "Order",
     "asc",
     "asof_latest",
-    "broadcast_if_bounded",
     "contract_rules",
     "desc",
     "first_row_per_key",

@@ -1,30 +1,16 @@
-"""Join operators: bounded broadcast, lookup enrichment and orphan detection."""
+"""Join operators: lookup enrichment and orphan detection."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count a lookup may have to be shipped whole to every executor.
-DEFAULT_BROADCAST_ROWS = 100_000
-
-
-def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking its size.
-
-    Counts at most ``max_rows + 1`` rows; a larger side is returned unmarked
-    and joins by shuffle instead.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def lookup_enrich(
     df: DataFrame,
     lookup: DataFrame,
     key: str,
     value_cols: dict[str, str],
-    max_lookup_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Left-join a lookup on ``key`` and add its columns renamed by ``value_cols``
     (lookup name -> output name).  Unmatched rows keep NULLs; a repeated lookup
@@ -32,7 +18,6 @@ def lookup_enrich(
     side = lookup.select(
         F.col(key).alias("_lk"), *[F.col(src).alias(dst) for src, dst in value_cols.items()]
     )
-    side = broadcast_if_bounded(side, max_lookup_rows)
     return df.join(side, df[key] == side["_lk"], "left").drop("_lk")
 
 
@@ -43,7 +28,3 @@ def orphan_rows(child: DataFrame, parent: DataFrame, child_col: str, parent_col:
     """
     keys = parent.select(F.col(parent_col).alias("_pk")).where(F.col("_pk").isNotNull()).distinct()
     return child.join(keys, child[child_col] == keys["_pk"], "left_anti")
-
-
-def null_safe_equal(a: Column, b: Column) -> Column:
-    return a.eqNullSafe(b)

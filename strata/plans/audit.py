@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.operators.joins import broadcast_if_bounded
 from strata.plans.model import STAR_SOURCES, STAR_TABLES, TYPED_SOURCES, TYPED_TABLES
 from strata.plans.snapshots import effective_snapshots_for
 
@@ -88,7 +87,7 @@ def lineage_edges(events: DataFrame, manifest: DataFrame) -> DataFrame:
         .select("run_id", "layer", "snapshot_id", F.col("target").alias("target_table"))
     )
     edges = loaded.join(_source_map(spark), ["layer", "target_table"])
-    targets = broadcast_if_bounded(edges.where(F.col("layer") == "silver").select("snapshot_id").distinct())
+    targets = edges.where(F.col("layer") == "silver").select("snapshot_id").distinct()
     eff = effective_snapshots_for(manifest, targets).select(
         "snapshot_id", F.col("table_name").alias("source_table"), "effective_snapshot_id"
     )

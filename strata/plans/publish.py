@@ -44,13 +44,14 @@ from strata.plans.star import StarLayer
 from strata.plans.typed import TypedLayer, typed_columns
 from strata.plans.warehouse import CHECKS_SCHEMA, EVENTS_SCHEMA, MANIFEST_SCHEMA, Warehouse
 from strata.sources.landing import file_fingerprint, read_records
-from strata.sources.writes import insert_if_absent, replace_snapshot, upsert_by_key
+from strata.sources.writes import insert_if_absent, replace_files, replace_snapshot, upsert_by_key
 
 OUTCOME_SCHEMA = "table_name string, status string, rows_inserted bigint"
 
 
 def _now() -> datetime:
-    return datetime.now(timezone.utc).replace(tzinfo=None)
+    """The current time with its zone, so that no session or machine zone shifts it."""
+    return datetime.now(timezone.utc)
 
 
 @dataclass
@@ -96,10 +97,15 @@ def store_checks(wh: Warehouse, run_id: str, results: DataFrame) -> list:
     return rows
 
 
-def _append_lineage(wh: Warehouse) -> None:
-    """Refresh the lineage table from the ledger (published loads only)."""
-    edges = lineage_edges(wh.events(), wh.manifest())
-    edges.write.mode("overwrite").parquet(wh.store.path("lineage"))
+def _append_lineage(wh: Warehouse, run_id: str, tables: list[str]) -> None:
+    """Append the lineage of the tables that a run has just published."""
+    edges = lineage_edges(wh.events().where(F.col("run_id") == run_id), wh.manifest())
+    edges.where(F.col("target_table").isin(*tables)).write.mode("append").parquet(wh.store.path("lineage"))
+
+
+def _stamped(rows: DataFrame, run_id: str) -> DataFrame:
+    """Rows with the run that publishes them and the time of publishing."""
+    return rows.withColumns({"_run_id": F.lit(run_id), "_loaded_at": F.lit(_now()).cast("timestamp")})
 
 
 def _run_status(wh: Warehouse, run_id: str) -> str:
@@ -141,13 +147,8 @@ def _load_typed_table(wh: Warehouse, typed: TypedLayer, name: str, ledger: Ledge
         if blocking:
             ledger.event(name, "dq_rejected", 0, f"failed checks: {', '.join(blocking)}").flush()
             return "dq_rejected", 0
-        out = replace_snapshot(
-            wh.spark,
-            candidate.select(*typed_columns(name)),
-            wh.store.path(f"silver/{name}"),
-            typed.target,
-            candidate.select(*typed_columns(name)).schema,
-        )
+        rows = _stamped(candidate.select(*typed_columns(name)), ledger.run_id)
+        out = replace_snapshot(wh.spark, rows, wh.store.path(f"silver/{name}"), typed.target, rows.schema)
         ledger.event(name, "loaded", out["inserted"]).flush()
         return "loaded", out["inserted"]
     finally:
@@ -179,7 +180,7 @@ def typed_layer_load(
         rows.append((name, status, inserted, eff[TYPED_SOURCES[name][0]]))
     if any(r[1] == "loaded" for r in rows):
         store_checks(wh, run_id, quality.typed_cross_checks(TypedLayer(wh, target)))
-        _append_lineage(wh)
+        _append_lineage(wh, run_id, [r[0] for r in rows if r[1] == "loaded"])
     ledger.event(None, _run_status(wh, run_id)).flush()
     return _outcomes(wh, rows, OUTCOME_SCHEMA + ", effective_snapshot_id string")
 
@@ -259,13 +260,8 @@ def _load_star_table(wh: Warehouse, star: StarLayer, name: str, target: str, led
         if stats["rows"] == 0:
             ledger.event(name, "dq_rejected", 0, "table is empty").flush()
             return "dq_rejected", 0
-        out = replace_snapshot(
-            wh.spark,
-            candidate.withColumn("_snapshot_id", F.lit(target)),
-            wh.store.path(f"gold/{name}"),
-            target,
-            candidate.withColumn("_snapshot_id", F.lit(target)).schema,
-        )
+        rows = _stamped(candidate.withColumn("_snapshot_id", F.lit(target)), ledger.run_id)
+        out = replace_snapshot(wh.spark, rows, wh.store.path(f"gold/{name}"), target, rows.schema)
         ledger.event(name, "loaded", out["inserted"]).flush()
         return "loaded", out["inserted"]
     finally:
@@ -302,7 +298,7 @@ def star_layer_load(
     if any(r[0] == "fact_order_items" and r[1] == "loaded" for r in rows):
         store_checks(wh, run_id, quality.star_cross_checks(typed, star))
     if any(r[1] == "loaded" for r in rows):
-        _append_lineage(wh)
+        _append_lineage(wh, run_id, [r[0] for r in rows if r[1] == "loaded"])
     ledger.event(None, _run_status(wh, run_id)).flush()
     return _outcomes(wh, rows)
 
@@ -335,7 +331,7 @@ def raw_landing_ingest(
     with a record of the wrong field count is ``failed`` (only that file);
     the rest are ``loaded``: their records are stamped with the snapshot,
     run, load time and file name and replace the snapshot's earlier rows of
-    their table.  Manifest rows are recorded for loaded files, raw-layer
+    the same file; rows of other files stay.  Manifest rows are recorded for loaded files, raw-layer
     checks are stored, and file and run events are appended.
 
     Returns ``filename, table_name, status, rows_inserted`` per landed file.
@@ -351,6 +347,9 @@ def ingest_files(wh: Warehouse, files: list, snapshot_id: str, run_id: str | Non
     """Ingest landed files described by rows with ``path, filename,
     file_hash, file_size_bytes`` (one row per file, computed by executors).
 
+    A run id that already has outcomes in the ledger continues that run: files
+    it loaded are reported again, not loaded again or taken for unchanged.
+
     Returns ``(filename, table_name, status, rows_inserted)`` per file of a
     contracted table."""
     spark = wh.spark
@@ -366,10 +365,11 @@ def ingest_files(wh: Warehouse, files: list, snapshot_id: str, run_id: str | Non
         [(f, r.file_hash) for f, (r, _) in listing.items()], "filename string, file_hash string"
     )
     plan = {r.filename: r.load for r in changed_files(incoming, wh.manifest()).collect()}
-    results: dict[str, tuple] = {}
+    earlier = load_ledger_state(wh.events().where(F.col("run_id") == run_id)).where("status = 'loaded'")
+    results = {r.target: (r.target, listing[r.target][1], "loaded", r.rows_inserted) for r in earlier.collect() if r.target in listing}
     loaded_at = _now()
     for table in RAW_TABLES:
-        names = sorted(f for f, (_, t) in listing.items() if t == table)
+        names = sorted(f for f, (_, t) in listing.items() if t == table and f not in results)
         to_load = [f for f in names if plan.get(f, True)]
         for f in names:
             if f not in to_load:
@@ -400,7 +400,7 @@ def ingest_files(wh: Warehouse, files: list, snapshot_id: str, run_id: str | Non
                 F.lit(loaded_at).cast("timestamp").alias("_inserted_at"),
                 "_source_file",
             )
-            replace_snapshot(spark, stamped, wh.store.path(raw_table_name(table)), snapshot_id, raw_schema(table))
+            replace_files(stamped, wh.store.path(raw_table_name(table)), snapshot_id, good)
         records.unpersist()
         for f in to_load:
             n, bad = per_file.get(f, (0, 0))
@@ -431,8 +431,7 @@ def manifest_upsert(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def warehouse_refresh(wh: Warehouse, landing_dir: str, snapshot_id: str) -> DataFrame:
-    """Land a snapshot, then build the typed layer for the newest snapshot and
-    the star layer for the latest good one, with checks and audit.
+    """Land a snapshot, then build its typed and star layers, with checks and audit.
 
     Returns the outcome of the three runs (as :func:`run_outcome` folds them)
     with their layer."""
@@ -441,7 +440,7 @@ def warehouse_refresh(wh: Warehouse, landing_dir: str, snapshot_id: str) -> Data
     runs = {"bronze": str(uuid.uuid4()), "silver": str(uuid.uuid4()), "gold": str(uuid.uuid4())}
     raw_landing_ingest(wh, landing_dir, snapshot_id, run_id=runs["bronze"]).collect()
     wh.forget()
-    typed_layer_load(wh, wh.newest_snapshot(), run_id=runs["silver"]).collect()
-    star_layer_load(wh, default_star_target(wh), run_id=runs["gold"]).collect()
+    typed_layer_load(wh, snapshot_id, run_id=runs["silver"]).collect()
+    star_layer_load(wh, snapshot_id, run_id=runs["gold"]).collect()
     layers = wh.spark.createDataFrame(list(runs.items()), "layer string, run_id string")
     return F.broadcast(layers).join(run_outcome(wh.events(), wh.checks()), "run_id")

@@ -58,23 +58,22 @@ def snapshot_order(manifest: DataFrame) -> list[tuple[str, object]]:
     )
 
 
-def effective_snapshots_for(manifest: DataFrame, targets: DataFrame, single: bool = False) -> DataFrame:
+def effective_snapshots_for(manifest: DataFrame, targets: DataFrame) -> DataFrame:
     """``snapshot_id, table_name, effective_snapshot_id`` for every target
-    snapshot in ``targets`` (a DataFrame with ``snapshot_id``; ``single``
-    when it holds at most one)."""
+    snapshot in ``targets`` (a DataFrame with ``snapshot_id``)."""
     cutoffs = snapshot_cutoffs(manifest).join(targets.select("snapshot_id").distinct(), "snapshot_id")
     files = with_table(manifest).select(
         "table_name", "created_at", F.col("snapshot_id").alias("effective_snapshot_id")
     )
     return asof_latest(
-        files, "table_name", "created_at", "effective_snapshot_id", cutoffs, "snapshot_id", "cutoff", single
+        files, "table_name", "created_at", "effective_snapshot_id", cutoffs, "snapshot_id", "cutoff", RAW_TABLES
     )
 
 
 def effective_snapshots(manifest: DataFrame, target: str) -> DataFrame:
     """``table_name, effective_snapshot_id`` as of snapshot ``target``."""
     targets = manifest.where(F.col("snapshot_id") == F.lit(target)).select("snapshot_id").limit(1)
-    return effective_snapshots_for(manifest, targets, single=True).select("table_name", "effective_snapshot_id")
+    return effective_snapshots_for(manifest, targets).select("table_name", "effective_snapshot_id")
 
 
 def resolve_effective(

@@ -70,13 +70,22 @@ class Warehouse:
 
     def raw(self, table: str) -> DataFrame:
         """All versions of raw ``table`` (business columns text)."""
-        return self.store.read(raw_table_name(table), raw_schema(table))
+        return self.store.read(raw_table_name(table), raw_schema(table), given=True)
 
     def raw_at(self, table: str, snapshot_id: str) -> DataFrame:
         return self.raw(table).where(F.col("_snapshot_id") == F.lit(snapshot_id))
 
     def manifest(self) -> DataFrame:
-        return self.store.read("file_manifest", MANIFEST_SCHEMA)
+        """One entry per snapshot and file.
+
+        Loads only append; a file loaded again keeps the time of its first
+        entry and has the hash, size and count of its last."""
+        rows = self.store.read("file_manifest", MANIFEST_SCHEMA)
+        if self.root is None:
+            return rows
+        newest = F.max(F.struct("created_at", "file_hash", "file_size_bytes", "row_count", "header_def")).alias("n")
+        folded = rows.groupBy("snapshot_id", "filename").agg(newest, F.min("created_at").alias("created_at"))
+        return folded.select("snapshot_id", "filename", "n.file_hash", "n.file_size_bytes", "n.row_count", "n.header_def", "created_at")
 
     def events(self) -> DataFrame:
         return self.store.read("load_events", EVENTS_SCHEMA)

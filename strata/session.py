@@ -39,6 +39,8 @@ def shared_dir(spark: SparkSession) -> str:
         "spark.checkpoint.dir", None
     )
     if not configured:
+        if not sc.master.split("[")[0] == "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="strata-shared-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir().rstrip("/")

@@ -33,6 +33,11 @@ def _name_of(path_col: F.Column) -> F.Column:
     return F.regexp_extract(path_col, r"([^/]+)$", 1)
 
 
+def _plain(path_col: F.Column) -> F.Column:
+    """A path without scheme, in the one spelling that both readers share."""
+    return F.regexp_replace(path_col, r"^\w+:/+", "/")
+
+
 def list_files(spark: SparkSession, landing_dir: str, pattern: str = "*") -> DataFrame:
     """``path, filename, file_size_bytes`` of the files in a landing folder
     (metadata only; no content is read)."""
@@ -100,8 +105,9 @@ def read_records(
 def csv_record_count(
     spark: SparkSession, landing_dir: str, pattern: str = "*.csv", line_sep: str = "\n"
 ) -> DataFrame:
-    """Data records per file (a quoted line break does not start a record;
-    the header is not counted; a header-only file gives 0)."""
+    """``path, filename, records``: data records per file (a quoted line break
+    does not start a record; the header is not counted; a header-only file
+    gives 0).  ``landing_dir`` may hold wildcards; files are told apart by path."""
     files = list_files(spark, landing_dir, pattern)
     one = T.StructType([T.StructField("_c0", T.StringType())])
     records = (
@@ -112,12 +118,12 @@ def csv_record_count(
         .schema(one)
         .option("pathGlobFilter", pattern)
         .csv(landing_dir)
-        .select(_name_of(F.col("_metadata.file_path")).alias("filename"))
-        .groupBy("filename")
+        .select(F.col("_metadata.file_path").alias("path"))
+        .groupBy(_plain(F.col("path")).alias("_p"))
         .agg(F.count(F.lit(1)).alias("records"))
     )
-    return files.join(records, "filename", "left").select(
-        "filename", F.coalesce(F.col("records"), F.lit(0)).cast("bigint").alias("records")
+    return files.join(records, _plain(F.col("path")) == F.col("_p"), "left").select(
+        "path", "filename", F.coalesce(F.col("records"), F.lit(0)).cast("bigint").alias("records")
     )
 
 
@@ -128,7 +134,7 @@ def snapshot_manifest(spark: SparkSession, landing_dir: str, prefixes: list[str]
     contracted = "|".join(prefixes)
     pattern = rf"^({contracted}).*\.csv$"
     prints = file_fingerprint(spark, landing_dir, "*.csv").where(F.col("filename").rlike(pattern))
-    counts = csv_record_count(spark, landing_dir, "*.csv")
+    counts = csv_record_count(spark, landing_dir, "*.csv").drop("path")
     described = prints.join(counts, "filename", "left").select(
         "filename",
         "file_hash",

@@ -11,35 +11,24 @@ leading zero.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, asked of the cluster's file system."""
-    try:
-        jvm = spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-    except Exception:
-        return True  # no JVM access (remote session): let the reader decide
+    """Whether a file or folder exists, asked of the cluster's file system.
+
+    A storage error is raised, never read as an absent file."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
 def _read(spark: SparkSession, path: str, schema: T.StructType | None) -> DataFrame | None:
     if not path_exists(spark, path):
         return None
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    try:
-        df = reader.parquet(path)
-        if schema is None:
-            df.schema  # resolve now so a missing path fails here
-        return df
-    except AnalysisException:
-        return None
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(path)
 
 
 class TableStore:
@@ -63,11 +52,14 @@ class TableStore:
             paths.append(f"{self.root}/{name}")
         return paths
 
-    def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
-        """Union of every copy of ``name`` found, by column name."""
+    def read(self, name: str, schema: T.StructType | None = None, given: bool = False) -> DataFrame:
+        """Union of every copy of ``name`` found, by column name.
+
+        A table that this store writes starts empty; any other must exist.
+        ``given`` says that the table belongs to the inputs, if there are any."""
         frames = [df for p in self.candidates(name) if (df := _read(self.spark, p, schema)) is not None]
         if not frames:
-            if schema is None:
+            if schema is None or self.root is None or (given and self.inputs):
                 raise FileNotFoundError(f"table {name!r} not found in {self.candidates(name)}")
             return self.spark.createDataFrame([], schema)
         out = frames[0]

@@ -8,6 +8,8 @@ rewrite the (small) keyed table whole.
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -49,6 +51,22 @@ def replace_snapshot(
     return {"inserted": inserted, "deleted": deleted, "net": inserted - deleted}
 
 
+def replace_files(rows: DataFrame, table_path: str, snapshot_id: str, files: list[str]) -> None:
+    """Replace what a table holds of some files of one snapshot.
+
+    The table is partitioned by ``_snapshot_id`` and ``_source_file``; ``rows``
+    carry both columns.  Only the partitions of ``files`` change: those with
+    rows are overwritten together, those of files without a row are emptied."""
+    filled = {r[0] for r in rows.select("_source_file").distinct().collect()}
+    keys = ["_snapshot_id", "_source_file"]
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(table_path)
+    for name in files:
+        if name not in filled:
+            folder = quote(name, safe=" !$&()+,;<>@`|~")
+            target = f"{partition_path(table_path, '_snapshot_id', snapshot_id)}/_source_file={folder}"
+            rows.where(F.lit(False)).drop(*keys).write.mode("overwrite").parquet(target)
+
+
 def insert_if_absent(new: DataFrame, stored: DataFrame | None, key: list[str]) -> DataFrame:
     """Rows of ``new`` (one per key) whose key is not in ``stored``: existing
     rows win and are never rewritten."""

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import sys
 from pathlib import Path
 
@@ -10,10 +9,7 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parent.parent))
 
-
-def data_dir(scale: str) -> str:
-    """Folder of the landed tables at one scale (``sf0.001``, ``sf0.01``, ...)."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+from table_folder import data_dir
 
 
 @pytest.fixture(scope="session")

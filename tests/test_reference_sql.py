@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same
-from conftest import data_dir
+from table_folder import data_dir
 from strata import jobs
 from strata.plans.reports import REPORTS_SQL
 from strata.plans.star import STAR_SQL
