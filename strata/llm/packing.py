@@ -11,7 +11,6 @@ time in proportion to its sentences.
 from __future__ import annotations
 
 import zlib
-from collections import deque
 from collections.abc import Iterator
 
 import numpy as np
@@ -38,8 +37,10 @@ def choose_cuts(doc_ends: np.ndarray, sentence_ends: np.ndarray, window: int) ->
     total = int(doc_ends[-1])
     soft = np.unique(np.concatenate(([0], doc_ends, sentence_ends)))
     soft = soft[soft <= total]
-    gaps = [np.arange(a, b, window)[1:] for a, b in zip(soft[:-1], soft[1:]) if b - a > window]
-    hard = np.concatenate([soft + window, *gaps])
+    # A full sequence may follow every few ends; more would change little.
+    wide = np.flatnonzero(np.diff(soft) > window)
+    gaps = [np.arange(soft[i], soft[i + 1], window)[1:] for i in wide]
+    hard = np.concatenate([soft[::2] + window, *gaps])
     ends = np.unique(np.concatenate((soft, hard[hard < total])))
     price = np.full(len(ends), HARD_CUT)
     price[np.searchsorted(ends, soft)] = SENTENCE_CUT
@@ -47,18 +48,20 @@ def choose_cuts(doc_ends: np.ndarray, sentence_ends: np.ndarray, window: int) ->
 
     at, cost = ends.tolist(), price.tolist()
     best, back = [0.0] * len(at), [0] * len(at)
-    queue = deque([(0.0, 0, 0)])  # (cost up to an end plus its place, place, index), cheapest first
+    # The queue holds earlier ends, cheapest first: what each costs plus its place, and its index.
+    keys, index, head = [0.0], [0], 0
     for j in range(1, len(at) - 1):
         here = at[j]
-        reach = here - window
-        while queue[0][1] < reach:
-            queue.popleft()
-        total_cost = queue[0][0] + window - here + cost[j]
-        best[j], back[j] = total_cost, queue[0][2]
-        key = total_cost + here
-        while queue and queue[-1][0] >= key:
-            queue.pop()
-        queue.append((key, here, j))
+        while at[index[head]] < here - window:
+            head += 1
+        back[j] = index[head]
+        key = keys[head] + window + cost[j]
+        best[j] = key - here
+        while len(keys) > head and keys[-1] >= key:
+            keys.pop()
+            index.pop()
+        keys.append(key)
+        index.append(j)
     last = len(at) - 1
     first = int(np.searchsorted(ends, total - window))
     choice = [(best[i] + min(window - (total - at[i]), HARD_CUT * ((total - at[i]).bit_count() - 1)), i) for i in range(first, last)]

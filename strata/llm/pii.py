@@ -198,7 +198,8 @@ def learn_segments(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     def around(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"near": [t[max(0, m.start() - 2) : m.end() + 2] for t in batch["body"] for m in _RUN.finditer(t) if len(m[0]) < 200]})
+            near = [t[max(0, m.start() - 2) : m.end() + 2] for t in batch["body"] for m in _RUN.finditer(t) if len(m[0]) < 200]
+            yield pd.DataFrame({"near": pd.Series(near, dtype=object)})
 
     return fit_segments(sorted(r.near for r in picked.mapInPandas(around, "near string").distinct().limit(4 * sample_rows).collect()))
 

@@ -85,7 +85,7 @@ def write_tokens(
                     "doc_ids": [list(ids)], "offsets": [offsets.tolist()], "counts": [list(counts)], "n_tokens": [sum(counts)],
                     "frames": [b"".join(frames)], "dictionary": [name],
                 }
-            )
+            )
 
         for batch in batches:
             ids = batch["doc_id"].astype(object).where(batch["doc_id"].notna(), None)

@@ -10,8 +10,14 @@ import numpy as np
 
 #: Words remembered by a worker before it starts afresh, and encoded at a time.
 REMEMBERED_WORDS, WORDS_AT_ONCE = 1_000_000, 2_000
-#: White space next to a blank: here the ids of a word depend on what surrounds it.
-_WIDE_SPACE = re.compile(r"\s | \s")
+#: White space other than blanks and line ends.
+_RARE_SPACE = re.compile("[\t\v\f\r\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
+
+
+def _has_wide_space(text: str) -> bool:
+    """Whether a blank may touch other white space, where the ids of a word
+    depend on what surrounds it."""
+    return "  " in text or " \n" in text or "\n " in text or _RARE_SPACE.search(text) is not None
 
 
 def default_tokenizer() -> str:
@@ -40,7 +46,7 @@ class TokenEncoder:
         """Ids of each text as unsigned 32-bit numbers, without special tokens."""
         split: list[list[str] | None] = []
         for text in texts:
-            if _WIDE_SPACE.search(text):
+            if _has_wide_space(text):
                 split.append(None)
             else:
                 words = text.split(" ")

@@ -151,7 +151,7 @@ def nearest_vectors(vectors: DataFrame, queries: Column, *, id_col: str = "vec_i
                 "ids": [np.concatenate(ids).astype("<i8").tobytes()], "id_ends": [np.cumsum([len(i) for i in ids]).astype("<i8").tobytes()],
                 "nodes": [[n.tobytes() for n, _ in layers]], "links": [[t.tobytes() for _, t in layers]],
             }
-        )
+        )
 
     schema = "dims int, shard int, vectors binary, units binary, ids binary, id_ends binary, nodes array<binary>, links array<binary>"
     shard = F.pmod(F.xxhash64("vector"), F.lit(shards)).cast("int")
