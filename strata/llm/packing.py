@@ -128,8 +128,8 @@ def pack_documents(
 
         for batch in batches:
             keys = batch["doc_id"].astype(object).where(batch["doc_id"].notna(), None)
-            for name, text in zip(keys, batch["body"]):
-                ids = np.append(encode([text])[0], np.uint32(end_id)).astype("<u4")
+            for name, ids in zip(keys, encode(batch["body"])):
+                ids = np.append(ids, np.uint32(end_id)).astype("<u4")
                 names.append(name)
                 held.append(ids)
                 size += len(ids)

@@ -63,7 +63,7 @@ def write_tokens(
 
     def samples(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"ids": [_serialised(ids, width)[:SAMPLE_BYTES] for ids in encoder(spec)(list(batch["body"]))]})
+            yield pd.DataFrame({"ids": [_serialised(ids, width)[:SAMPLE_BYTES] for ids in encoder(spec)(batch["body"])]})
 
     raw = train_dictionary(sorted(bytes(r.ids) for r in picked.mapInPandas(samples, "ids binary").collect()))
     name = hashlib.sha256(raw).hexdigest()
@@ -89,8 +89,8 @@ def write_tokens(
 
         for batch in batches:
             ids = batch["doc_id"].astype(object).where(batch["doc_id"].notna(), None)
-            for doc_id, text in zip(ids, batch["body"]):
-                coded = np.append(encoder(spec)([text])[0], np.uint32(end_id))
+            for doc_id, coded in zip(ids, encoder(spec)(batch["body"])):
+                coded = np.append(coded, np.uint32(end_id))
                 held.append((doc_id, len(coded), squeeze(_serialised(coded, width))))
                 size += len(held[-1][2])
                 if size >= BLOCK_BYTES:

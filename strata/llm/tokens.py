@@ -5,15 +5,21 @@ from __future__ import annotations
 import functools
 import os
 import re
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 
 #: Words remembered by a worker before it starts afresh, and encoded at a time.
-REMEMBERED_WORDS, WORDS_AT_ONCE = 1_000_000, 2_000
+REMEMBERED_WORDS, WORDS_AT_ONCE = 1_000_000, 10_000
+#: Characters of text that are encoded together.
+CHARS_AT_ONCE = 4_000_000
 #: White space other than blanks and line ends.
 _RARE_SPACE = re.compile("[\t\v\f\r\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 
 
+_NO_SPACE = re.compile(r"\S+").fullmatch
+
+
 def _has_wide_space(text: str) -> bool:
     """Whether a blank may touch other white space, where the ids of a word
     depend on what surrounds it."""
@@ -40,10 +46,26 @@ class TokenEncoder:
         self._tokenizer = Tokenizer.from_str(spec)
         self._tokenizer.encode_special_tokens = True
         self._known: dict[str, bytes] = {}
-        (self._line_end,) = self._ids(["\n"])[0].tolist()
+        # A byte-level token is written with one letter for each of its bytes.
+        self._lengths = np.zeros(self._tokenizer.get_vocab_size(), dtype=np.int64)
+        for token, i in self._tokenizer.get_vocab().items():
+            self._lengths[i] = len(token)
 
-    def __call__(self, texts: list[str]) -> list[np.ndarray]:
-        """Ids of each text as unsigned 32-bit numbers, without special tokens."""
+    def __call__(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
+        """Ids of each text as unsigned 32-bit numbers, without special tokens.
+
+        Texts are taken some megabytes at a time, as new words cost least
+        when many are encoded together."""
+        held, size = [], 0
+        for text in texts:
+            held.append(text)
+            size += len(text)
+            if size >= CHARS_AT_ONCE:
+                yield from self._encode(held)
+                held, size = [], 0
+        yield from self._encode(held)
+
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
         split: list[list[str] | None] = []
         for text in texts:
             if _has_wide_space(text):
@@ -61,21 +83,23 @@ class TokenEncoder:
         return [np.array(c.ids, dtype="<u4") for c in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, words: set[str]) -> None:
-        """Encode unknown words many at a time, one to a line."""
+        """Encode unknown words, many in a row; the bytes that each token spells
+        tell where a word's ids end."""
         new = words.difference(self._known)
         if len(self._known) + len(new) > REMEMBERED_WORDS:
             self._known.clear()
             new = words
-        spelt = {w: w[:-1] if w.endswith(" ") else " " + w for w in new}
-        plain = [w for w, s in spelt.items() if len(s.split()) == 1 and not s[-1].isspace() and not s[1:2].isspace()]
-        odd = list(new.difference(plain))
-        self._known.update((w, i.tobytes()) for w, i in zip(odd, self._ids([spelt[w] for w in odd])))
+        plain = [w for w in new if _NO_SPACE(w)]
+        odd = [w for w in new if not _NO_SPACE(w)]
+        spelt = [w[:-1] if w.endswith(" ") else " " + w for w in odd]
+        self._known.update((w, i.tobytes()) for w, i in zip(odd, self._ids(spelt)))
         for at in range(0, len(plain), WORDS_AT_ONCE):
             part = plain[at : at + WORDS_AT_ONCE]
-            (ids,) = self._ids(["".join([spelt[w] + "\n" for w in part])])
-            ends = np.flatnonzero(ids == self._line_end).tolist()
+            (ids,) = self._ids([" " + " ".join(part)])
+            word_ends = np.cumsum([len(w.encode()) + 1 for w in part])
+            ends = (np.searchsorted(np.cumsum(self._lengths[ids]), word_ends) + 1).tolist()
             raw = ids.tobytes()
-            self._known.update((w, raw[4 * a : 4 * b]) for w, a, b in zip(part, [0, *[e + 1 for e in ends]], ends))
+            self._known.update((w, raw[4 * a : 4 * b]) for w, a, b in zip(part, [0, *ends], ends))
 
     def sentence_ends(self) -> np.ndarray:
         """For each id, whether its token ends a sentence or a line."""
