@@ -46,8 +46,7 @@ class ToxicGrammar:
     """Weights of insulting words and word beginnings, and the scale of scores."""
 
     insults: dict[str, float]
-    slope: float = 1.0
-    offset: float = -2.0
+    scale: tuple[float, ...] = (1.0, 0.0, -2.0)
     _known: dict[str, float] = field(default_factory=dict, repr=False)
 
     def weight(self, word: str) -> float:
@@ -82,7 +81,12 @@ class ToxicGrammar:
 
     def score(self, text: str) -> float:
         """How likely the label is 1, from 0 to 1."""
-        return float(1 / (1 + np.exp(-np.clip(self.slope * np.log1p(self.raw(text)) + self.offset, -30, 30))))
+        return float(1 / (1 + np.exp(-np.clip(np.dot(self.scale, evidence(self.raw(text), len(text))), -30, 30))))
+
+
+def evidence(raw: float, length: int) -> tuple[float, float, float]:
+    """What a score rests on: long texts hold more chance matches."""
+    return float(np.log1p(raw)), float(np.log1p(length)) if raw else 0.0, 1.0
 
 
 def learn_toxicity(
@@ -91,11 +95,14 @@ def learn_toxicity(
     """Learn insults from about ``rows_per_label`` whole documents of each label.
 
     A form counts as insulting if it occurs in at least four toxic documents
-    and ten times as often there as in clean ones.
+    and one in a hundred of them, and ten times as often there as in clean
+    ones.  Equal texts count once, else the chance words of a copied document
+    would look like insults.
     """
     marks = labels.select(F.col(id_col).alias("doc_id"), F.col(label_col).cast("int").alias("toxic")).where("toxic IN (0, 1)")
     sample = per_label_sample(marks, "toxic", "doc_id", rows_per_label)
     rows = docs.select(F.col(id_col).alias("doc_id"), whole_text(text_col).alias("body")).join(F.broadcast(sample), "doc_id")
+    rows = rows.groupBy("body").agg(F.max("toxic").alias("toxic"))
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         count: dict[int, Counter] = {0: Counter(), 1: Counter()}
@@ -103,34 +110,33 @@ def learn_toxicity(
             for toxic, text in zip(batch["toxic"], batch["body"]):
                 count[toxic].update({f for w in set(_WORD.findall(text.lower())) for f in forms(w)})
                 count[toxic][""] += 1
-        # Only forms that some toxic document here holds can pass, or weigh against it elsewhere.
         yield pd.DataFrame([(f, count[1][f], count[0][f]) for f in count[0].keys() | count[1].keys()], columns=["form", "toxic", "clean"])
 
     totals = rows.mapInPandas(counted, "form string, toxic long, clean long").groupBy("form").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     found = {r.form: (r.toxic, r.clean) for r in totals.where("form = '' OR (toxic >= 4 AND toxic > clean)").collect()}
     toxic_docs, clean_docs = found.pop("", (0, 0))
-    odds = {f: np.log((t + 0.5) / (toxic_docs + 1) * (clean_docs + 1) / (c + 0.5)) for f, (t, c) in found.items()}
+    odds = {f: np.log((t + 0.5) / (toxic_docs + 1) * (clean_docs + 1) / (c + 0.5)) for f, (t, c) in found.items() if 100 * t >= toxic_docs}
     grammar = ToxicGrammar({f: float(w) for f, w in odds.items() if w >= np.log(10)})
 
     def weighed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"toxic": batch["toxic"], "raw": [grammar.raw(t) for t in batch["body"]]})
+            yield pd.DataFrame({"toxic": batch["toxic"], "raw": [grammar.raw(t) for t in batch["body"]], "length": batch["body"].str.len()})
 
-    seen = rows.mapInPandas(weighed, "toxic int, raw double").collect()
+    seen = rows.mapInPandas(weighed, "toxic int, raw double, length long").collect()
     if len({r.toxic for r in seen}) == 2:
-        grammar.slope, grammar.offset = _logistic(np.log1p([r.raw for r in seen]), np.array([r.toxic for r in seen]))
+        grammar.scale = _logistic(np.array([evidence(r.raw, r.length) for r in seen]), np.array([r.toxic for r in seen]))
     return grammar
 
 
-def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0) -> tuple[float, float]:
-    """Slope and offset of a lightly penalised logistic fit."""
-    design, beta = np.column_stack((x, np.ones(len(x)))), np.array([0.0, 0.0])
+def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, ...]:
+    """Weights of a lightly penalised logistic fit; the last column is constant."""
+    weights, penalty = np.zeros(x.shape[1]), np.array([1.0] * (x.shape[1] - 1) + [0.01])
     for _ in range(50):
-        p = 1 / (1 + np.exp(-np.clip(design @ beta, -30, 30)))
-        slope = design.T @ (y - p) - ridge * beta * [1, 0.01]
-        curve = (design * (p * (1 - p))[:, None]).T @ design + ridge * np.diag([1, 0.01])
-        beta = beta + np.linalg.solve(curve, slope)
-    return float(beta[0]), float(beta[1])
+        p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
+        slope = x.T @ (y - p) - penalty * weights
+        curve = (x * (p * (1 - p))[:, None]).T @ x + np.diag(penalty)
+        weights = weights + np.linalg.solve(curve, slope)
+    return tuple(weights.tolist())
 
 
 def score_toxicity(docs: DataFrame, grammar: ToxicGrammar, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
