@@ -72,7 +72,9 @@ def write_tokens(
     def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         import zstandard
 
-        squeeze = zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(raw)).compress
+        shared = zstandard.ZstdCompressionDict(raw)
+        shared.precompute_compress(level=3)  # else each document would load the dictionary anew
+        squeeze = zstandard.ZstdCompressor(level=3, dict_data=shared).compress
         part, block, held, size = TaskContext.get().partitionId(), 0, [], 0
 
         def row() -> pd.DataFrame:
