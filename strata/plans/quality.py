@@ -35,6 +35,7 @@ from strata.plans.model import (
 from strata.plans.snapshots import with_table
 from strata.plans.typed import RAW_PREFIX
 from strata.plans.warehouse import Warehouse
+from strata.session import fresh_dir
 
 RESULT_COLUMNS = ["table_name", "check_name", "passed", "severity", "details"]
 
@@ -43,7 +44,7 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def _result(table: str, check: str, passed: Column, severity: str | Column, details: Column) -> Column:
+def _result(table: str | Column, check: str | Column, passed: Column, severity: str | Column, details: Column) -> Column:
     return F.struct(
         F.lit(table).alias("table_name"),
         F.lit(check).alias("check_name"),
@@ -61,6 +62,12 @@ def _ratio(num: Column, den: Column) -> Column:
     return F.when(den == 0, F.lit(0.0)).otherwise(num.cast("double") / den.cast("double"))
 
 
+def _written(df: DataFrame, label: str) -> DataFrame:
+    path = fresh_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 # --------------------------------------------------------------------------- contracts
 
 
@@ -513,7 +520,12 @@ def star_cross_checks(typed, star) -> DataFrame:
 
 
 def star_layer_checks(typed, star) -> DataFrame:
-    """Per-table and cross-table checks of the star layer in one report."""
+    """Per-table and cross-table checks of the star layer in one report.
+
+    Every star table is read by several checks, so each is built once and
+    written to the shared folder first."""
+    names = dict.fromkeys([*STAR_KEYS, *(dim for _, dim, _ in STAR_REFERENCES)])
+    star = {name: _written(star[name], name) for name in names}
     frames = [star_table_checks(star, n) for n in STAR_KEYS]
     frames.append(star_cross_checks(typed, star))
     return _union(frames).select(*RESULT_COLUMNS)
@@ -522,18 +534,19 @@ def star_layer_checks(typed, star) -> DataFrame:
 # --------------------------------------------------------------------------- raw layer
 
 
-def _raw_counts_at(wh: Warehouse, snapshot_id: str) -> DataFrame:
-    """``table_name, actual`` for raw tables with rows at the snapshot."""
-    frames = [
-        wh.raw_at(t, snapshot_id).agg(F.count(F.lit(1)).alias("actual")).select(F.lit(t).alias("table_name"), "actual")
-        for t in RAW_TABLES
-    ]
+def _raw_tables_at(wh: Warehouse, snapshot_id: str) -> DataFrame:
+    """One row per raw table with rows at the snapshot, from one scan each:
+    ``table_name, actual, key_nulls`` (a column and its NULL count each)."""
+    frames = []
+    for t in RAW_TABLES:
+        wide = wh.raw_at(t, snapshot_id).agg(*_key_aggs(RAW_KEYS[t], with_unique=False))
+        nulls = [F.struct(F.lit(c).alias("column"), F.col(f"_n{i}").alias("null_count")) for i, c in enumerate(RAW_KEYS[t])]
+        frames.append(wide.select(F.lit(t).alias("table_name"), F.col("_rows").alias("actual"), F.array(*nulls).alias("key_nulls")))
     return _union(frames).where(F.col("actual") > 0)
 
 
-def manifest_row_count_check(wh: Warehouse, snapshot_id: str) -> DataFrame:
-    """Loaded raw rows at a snapshot against the manifest's expected count
-    (NULL expected when any of the table's files has no count)."""
+def _against_manifest(wh: Warehouse, snapshot_id: str) -> DataFrame:
+    """:func:`_raw_tables_at` with the manifest's ``expected`` rows and the verdict on them."""
     expected = (
         with_table(wh.manifest().where(F.col("snapshot_id") == F.lit(snapshot_id)))
         .groupBy("table_name")
@@ -541,96 +554,61 @@ def manifest_row_count_check(wh: Warehouse, snapshot_id: str) -> DataFrame:
             F.when(F.count_if(F.col("row_count").isNull()) == 0, F.sum("row_count")).alias("expected")
         )
     )
-    joined = _raw_counts_at(wh, snapshot_id).join(expected, "table_name", "left")
-    return joined.select(
-        "table_name",
-        "expected",
-        "actual",
-        F.when(F.col("expected").isNull(), F.lit(True)).otherwise(F.col("expected") == F.col("actual")).alias("passed"),
-        F.when(F.col("expected").isNull(), F.lit("warning")).otherwise(F.lit("error")).alias("severity"),
+    unknown = F.col("expected").isNull()
+    return _raw_tables_at(wh, snapshot_id).join(expected, "table_name", "left").withColumns(
+        {
+            "passed": unknown | (F.col("expected") == F.col("actual")),
+            "severity": F.when(unknown, F.lit("warning")).otherwise(F.lit("error")),
+        }
     )
 
 
+def manifest_row_count_check(wh: Warehouse, snapshot_id: str) -> DataFrame:
+    """Loaded raw rows at a snapshot against the manifest's expected count
+    (NULL expected when any of the table's files has no count)."""
+    return _against_manifest(wh, snapshot_id).select("table_name", "expected", "actual", "passed", "severity")
+
+
+def _raw_columns(wh: Warehouse) -> Column:
+    """Map from each raw table to its stored columns and the required ones it lacks."""
+    entries = []
+    for t in RAW_TABLES:
+        stored = sorted(wh.store.read(f"raw_{t}").columns) if wh.store.exists(f"raw_{t}") else []
+        missing = sorted(set(RAW_KEYS[t] + LOAD_COLUMNS) - set(stored))
+        listed = [F.array(*map(F.lit, names)).cast("array<string>") for names in (missing, stored)]
+        entries += [F.lit(t), F.struct(listed[0].alias("missing_columns"), listed[1].alias("actual_columns"))]
+    return F.create_map(*entries)
+
+
 def raw_layer_checks(wh: Warehouse, snapshot_id: str) -> DataFrame:
     """not_empty, manifest row count, required columns and key NULLs for each
     raw table with rows at the snapshot."""
-    counts = manifest_row_count_check(wh, snapshot_id)
-    present = counts.select("table_name")
-    frames = [
-        counts.select(
-            "table_name",
-            F.lit("not_empty").alias("check_name"),
-            (F.col("actual") > 0).alias("passed"),
-            F.lit("error").alias("severity"),
-            F.to_json(F.struct(F.col("actual").alias("row_count"))).alias("details"),
-        ),
-        counts.select(
-            "table_name",
-            F.lit("row_count").alias("check_name"),
-            "passed",
-            "severity",
-            F.to_json(
-                F.when(
-                    F.col("expected").isNull(),
-                    F.struct(
-                        F.lit(True).alias("skipped"),
-                        F.lit("no expected row count in manifest").alias("reason"),
-                        F.lit(None).cast("bigint").alias("expected"),
-                        "actual",
-                    ),
-                ).otherwise(
-                    F.struct(
-                        F.lit(False).alias("skipped"),
-                        F.lit(None).cast("string").alias("reason"),
-                        "expected",
-                        "actual",
-                    )
-                )
-            ).alias("details"),
-        ),
-    ]
-    for t in RAW_TABLES:
-        if not wh.store.exists(f"raw_{t}"):
-            continue
-        key = RAW_KEYS[t]
-        stored = wh.store.read(f"raw_{t}")
-        actual_cols = sorted(stored.columns)
-        missing = sorted(set(key + LOAD_COLUMNS) - set(actual_cols))
-        df = wh.raw_at(t, snapshot_id)
-        aggs = [F.count(F.lit(1)).alias("_rows")] + [
-            F.count_if(F.col(c).isNull()).alias(f"_n{i}") for i, c in enumerate(key)
-        ]
-        wide = df.agg(*aggs).where(F.col("_rows") > 0)
-        entries = [
-            _result(
-                t,
-                "schema",
-                F.lit(not missing),
-                "error",
-                F.struct(
-                    F.array(*[F.lit(c) for c in missing]).cast("array<string>").alias("missing_columns"),
-                    F.array(*[F.lit(c) for c in actual_cols]).alias("actual_columns"),
-                ),
-            )
-        ]
-        for i, c in enumerate(key):
-            rate = F.when(F.col("_rows") == 0, F.lit(0.0)).otherwise(F.bround(F.col(f"_n{i}") / F.col("_rows"), 4))
-            entries.append(
-                _result(
-                    t,
-                    f"pk_null_{c}",
-                    F.col(f"_n{i}") == 0,
-                    "error",
-                    F.struct(
-                        F.lit(c).alias("column"),
-                        F.col("_rows").alias("total"),
-                        F.col(f"_n{i}").alias("null_count"),
-                        rate.alias("null_rate"),
-                    ),
-                )
-            )
-        frames.append(_results(wide, entries))
-    return _union(frames).join(present, "table_name", "left_semi").select(*RESULT_COLUMNS)
+    unknown = F.col("expected").isNull()
+    count_details = F.struct(
+        unknown.alias("skipped"),
+        F.when(unknown, F.lit("no expected row count in manifest")).alias("reason"),
+        "expected",
+        "actual",
+    )
+
+    def key_nulls(entry: Column) -> Column:
+        found = entry["null_count"]
+        details = F.struct(
+            entry["column"].alias("column"),
+            F.col("actual").alias("total"),
+            found.alias("null_count"),
+            F.bround(found / F.col("actual"), 4).alias("null_rate"),
+        )
+        return _result(F.col("table_name"), F.concat(F.lit("pk_null_"), entry["column"]), found == 0, "error", details)
+
+    table = F.col("table_name")
+    entries = F.array(
+        _result(table, "not_empty", F.col("actual") > 0, "error", F.struct(F.col("actual").alias("row_count"))),
+        _result(table, "row_count", F.col("passed"), F.col("severity"), count_details),
+        _result(table, "schema", F.size("columns.missing_columns") == 0, "error", F.col("columns")),
+    )
+    tables = _against_manifest(wh, snapshot_id).withColumn("columns", _raw_columns(wh)[table])
+    return tables.select(F.inline(F.concat(entries, F.transform("key_nulls", key_nulls)))).select(*RESULT_COLUMNS)
 
 
 # --------------------------------------------------------------------------- profiles
