@@ -21,11 +21,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.plans import audit, changes, publish, quality, reports, snapshots, star
+from strata.plans import audit, changes, publish, quality, quarantine, reports, snapshots, star
 from strata.plans.model import file_prefix
 from strata.plans.star import StarLayer
 from strata.plans.typed import TypedLayer, typed_columns
-from strata.plans.warehouse import Warehouse
+from strata.plans.warehouse import EVENTS_SCHEMA, Warehouse
 from strata.session import fresh_dir
 
 
@@ -159,6 +159,11 @@ def delivery_days_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     return reports.delivery_days_quantiles(s["fact_order_items"], s["dim_customers"])
 
 
+def delivery_lanes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    t = _typed(spark, sf_dir)
+    return reports.delivery_lanes(t["order_items"], t["orders"], t["customers"], t["sellers"], t["geolocation"])
+
+
 # --------------------------------------------------------------------------- snapshots
 
 
@@ -211,6 +216,11 @@ def geolocation_prefix_conflicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return changes.geolocation_prefix_conflicts(warehouse(spark, sf_dir).raw("geolocation"))
 
 
+def product_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    wh = warehouse(spark, sf_dir)
+    return changes.product_history(wh.raw("products"), wh.manifest())
+
+
 # --------------------------------------------------------------------------- audit
 
 
@@ -236,6 +246,15 @@ def run_outcome(spark: SparkSession, sf_dir: str) -> DataFrame:
     return audit.run_outcome(wh.events(), wh.checks())
 
 
+def typed_layer_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return audit.typed_layer_history(warehouse(spark, sf_dir).events())
+
+
+def fact_freshness(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Freshness of the star tables by the ledger of the refresh runs."""
+    return audit.fact_freshness(warehouse(spark, sf_dir).store.read("refresh_events", EVENTS_SCHEMA, given=True))
+
+
 # --------------------------------------------------------------------------- quality
 
 
@@ -243,6 +262,11 @@ def contract_violations(spark: SparkSession, sf_dir: str) -> DataFrame:
     return quality.contract_violations(_typed(spark, sf_dir))
 
 
+def warehouse_contract_violations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    t = _typed(spark, sf_dir, keep_raw=True)
+    return quality.warehouse_contract_violations(t, StarLayer(t), t.wh.events())
+
+
 def cast_loss_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     return quality.cast_loss_report(_typed(spark, sf_dir, keep_raw=True))
 
@@ -324,3 +348,8 @@ def star_layer_load(spark: SparkSession, sf_dir: str) -> DataFrame:
 def star_layer_resume(spark: SparkSession, sf_dir: str) -> DataFrame:
     wh = warehouse(spark, sf_dir, writable=True)
     return publish.star_layer_resume(wh, publish.default_resume_run(wh, "gold"))
+
+
+def typed_layer_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Publish the newest snapshot's typed tables without their dirty rows."""
+    return quarantine.typed_layer_quarantine(warehouse(spark, sf_dir, writable=True))

@@ -8,12 +8,12 @@ many events, or a repeated event, costs no more than its share of the scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.plans.model import STAR_SOURCES, STAR_TABLES, TYPED_SOURCES, TYPED_TABLES
-from strata.plans.snapshots import effective_snapshots_for
+from strata.plans.snapshots import effective_snapshots_for, run_states
 
 EXPECTED_TABLES: dict[str, list[str]] = {"silver": TYPED_TABLES, "gold": STAR_TABLES}
 
@@ -23,15 +23,7 @@ def load_ledger_state(events: DataFrame) -> DataFrame:
 
     A repeated event (same ``event_id``) is a copy and folds away, since the
     newest, earliest and latest are unchanged by copies."""
-    newest = F.max(
-        F.struct("event_time", "event_id", "status", "rows_inserted", "message", "layer", "snapshot_id")
-    )
-    agg = events.groupBy("run_id", "target").agg(
-        newest.alias("_n"),
-        F.min("event_time").alias("first_event_at"),
-        F.max("event_time").alias("last_event_at"),
-    )
-    return agg.select(
+    return _newest_events(events).select(
         "run_id",
         "target",
         F.col("_n.layer").alias("layer"),
@@ -44,6 +36,75 @@ def load_ledger_state(events: DataFrame) -> DataFrame:
     )
 
 
+def _newest_events(events: DataFrame) -> DataFrame:
+    """Per run and target: its newest event as ``_n``, first and last event time."""
+    newest = F.max(
+        F.struct("event_time", "event_id", "status", "rows_inserted", "message", "layer", "snapshot_id")
+    )
+    return events.groupBy("run_id", "target").agg(
+        newest.alias("_n"),
+        F.min("event_time").alias("first_event_at"),
+        F.max("event_time").alias("last_event_at"),
+    )
+
+
+def _published(events: DataFrame, layer: str, tables: list[str]) -> DataFrame:
+    """The loads of ``tables`` that ``layer`` runs have published, newest event as ``_n``."""
+    return _newest_events(events).where(
+        F.col("target").isin(*tables) & (F.col("_n.layer") == layer) & (F.col("_n.status") == "loaded")
+    )
+
+
+def typed_layer_history(events: DataFrame) -> DataFrame:
+    """Per typed table and run that published it: the snapshot, the rows, the
+    time, and whether a later run has published that snapshot's table again."""
+    order = F.struct("_n.event_time", "_n.event_id")
+    same = Window.partitionBy("target", "_n.snapshot_id")
+    return _published(events, "silver", TYPED_TABLES).select(
+        F.col("target").alias("table_name"),
+        F.col("_n.snapshot_id").alias("snapshot_id"),
+        "run_id",
+        F.col("_n.rows_inserted").alias("rows_inserted"),
+        F.col("_n.event_time").alias("published_at"),
+        (order < F.max(order).over(same)).alias("replaced"),
+    )
+
+
+def fact_freshness(events: DataFrame) -> DataFrame:
+    """Per star table: the snapshot last published, when, and how many newer
+    snapshots have a good typed layer.
+
+    A snapshot is as old as the newest load of its raw files.  A table never
+    published is behind every snapshot; one whose snapshot has no raw load on
+    record has an unknown lag (NULL)."""
+    landed = events.where((F.col("layer") == "bronze") & (F.col("status") == "loaded"))
+    ages = landed.groupBy("snapshot_id").agg(F.max("event_time").alias("landed_at"))
+    good = run_states(events).where(
+        (F.col("layer") == "silver") & F.col("final_status").isin("success", "success_with_warnings")
+    )
+    last = _published(events, "gold", STAR_TABLES).groupBy("target").agg(
+        F.max(F.struct("_n.event_time", "_n.event_id", "_n.snapshot_id")).alias("_l")
+    )
+    tables = events.sparkSession.createDataFrame([(t,) for t in STAR_TABLES], "table_name string")
+    state = (
+        tables.join(last.withColumnRenamed("target", "table_name"), "table_name", "left")
+        .select("table_name", F.col("_l.snapshot_id").alias("snapshot_id"), F.col("_l.event_time").alias("published_at"))
+        .join(ages, "snapshot_id", "left")
+    )
+    # Every good snapshot meets each of the five tables once, by table name.
+    rivals = ages.join(good.select("snapshot_id"), "snapshot_id", "left_semi").select(
+        F.col("landed_at").alias("rival_at"), F.explode(F.array(*[F.lit(t) for t in STAR_TABLES])).alias("table_name")
+    )
+    newer = F.col("snapshot_id").isNull() | (F.col("rival_at") > F.col("landed_at"))
+    known = F.col("snapshot_id").isNull() | F.col("landed_at").isNotNull()
+    return (
+        state.join(rivals, "table_name", "left")
+        .groupBy("table_name", "snapshot_id", "published_at", "landed_at")
+        .agg(F.count_if(F.col("rival_at").isNotNull() & newer).alias("ahead"))
+        .select("table_name", "snapshot_id", "published_at", F.when(known, F.col("ahead")).alias("snapshots_ahead"))
+    )
+
+
 def quality_history_latest(checks: DataFrame) -> DataFrame:
     """Latest verdict per run, table and check (greatest time, NULL lowest;
     ties to the greatest details, then passed over failed)."""

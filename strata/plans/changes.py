@@ -7,11 +7,12 @@ so comparing two versions costs one shuffle and no join.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.casts import safe_cast_timestamp
 from strata.plans.model import RAW_COLUMNS
+from strata.plans.snapshots import snapshot_cutoffs
 
 
 def snapshot_order_changes(raw_orders: DataFrame, a: str, b: str) -> DataFrame:
@@ -111,3 +112,38 @@ def geolocation_prefix_conflicts(raw_geo: DataFrame) -> DataFrame:
         F.count_distinct("_state").alias("states"),
     )
     return per_prefix.where((F.col("cities") > 1) | (F.col("states") > 1))
+
+
+def product_history(raw_products: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Validity periods of every product's attributes across snapshots.
+
+    Snapshots that hold products follow each other by recorded time.  A period
+    is a run of neighbouring snapshots in which the product has equal
+    attributes, as stored text; it ends when the next snapshot was recorded
+    (NULL: still valid).  Of several rows of a product in one snapshot the
+    greatest counts.  Products without an id are left out."""
+    by_time = Window.orderBy("cutoff", "_snapshot_id")
+    held = raw_products.select("_snapshot_id").distinct()
+    timeline = (
+        snapshot_cutoffs(manifest)
+        .where(F.col("cutoff").isNotNull())
+        .withColumnRenamed("snapshot_id", "_snapshot_id")
+        .join(held, "_snapshot_id")
+        .select("_snapshot_id", "cutoff", F.row_number().over(by_time).alias("turn"), F.lead("cutoff").over(by_time).alias("next_cutoff"))
+    )
+    attributes = [c for c in RAW_COLUMNS["products"] if c != "product_id"]
+    versions = (
+        raw_products.where(F.col("product_id").isNotNull())
+        .groupBy("product_id", "_snapshot_id")
+        .agg(F.max(F.struct(*attributes)).alias("row"))
+        .join(timeline, "_snapshot_id")
+    )
+    past = Window.partitionBy("product_id").orderBy("turn")
+    goes_on = (F.lag("turn").over(past) == F.col("turn") - 1) & F.lag("row").over(past).eqNullSafe(F.col("row"))
+    return (
+        versions.withColumn("starts", F.when(F.coalesce(goes_on, F.lit(False)), 0).otherwise(1))
+        .withColumn("period", F.sum("starts").over(past))
+        .groupBy("product_id", "period", "row")
+        .agg(F.min(F.struct("turn", "cutoff")).alias("first"), F.max(F.struct("turn", "next_cutoff")).alias("last"))
+        .select("product_id", "row.*", F.col("first.cutoff").alias("valid_from"), F.col("last.next_cutoff").alias("valid_to"))
+    )

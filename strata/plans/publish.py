@@ -97,13 +97,13 @@ def store_checks(wh: Warehouse, run_id: str, results: DataFrame) -> list:
     return rows
 
 
-def _append_lineage(wh: Warehouse, run_id: str, tables: list[str]) -> None:
+def append_lineage(wh: Warehouse, run_id: str, tables: list[str]) -> None:
     """Append the lineage of the tables that a run has just published."""
     edges = lineage_edges(wh.events().where(F.col("run_id") == run_id), wh.manifest())
     edges.where(F.col("target_table").isin(*tables)).write.mode("append").parquet(wh.store.path("lineage"))
 
 
-def _stamped(rows: DataFrame, run_id: str) -> DataFrame:
+def stamped(rows: DataFrame, run_id: str) -> DataFrame:
     """Rows with the run that publishes them and the time of publishing."""
     return rows.withColumns({"_run_id": F.lit(run_id), "_loaded_at": F.lit(_now()).cast("timestamp")})
 
@@ -147,7 +147,7 @@ def _load_typed_table(wh: Warehouse, typed: TypedLayer, name: str, ledger: Ledge
         if blocking:
             ledger.event(name, "dq_rejected", 0, f"failed checks: {', '.join(blocking)}").flush()
             return "dq_rejected", 0
-        rows = _stamped(candidate.select(*typed_columns(name)), ledger.run_id)
+        rows = stamped(candidate.select(*typed_columns(name)), ledger.run_id)
         out = replace_snapshot(wh.spark, rows, wh.store.path(f"silver/{name}"), typed.target, rows.schema)
         ledger.event(name, "loaded", out["inserted"]).flush()
         return "loaded", out["inserted"]
@@ -180,7 +180,7 @@ def typed_layer_load(
         rows.append((name, status, inserted, eff[TYPED_SOURCES[name][0]]))
     if any(r[1] == "loaded" for r in rows):
         store_checks(wh, run_id, quality.typed_cross_checks(TypedLayer(wh, target)))
-        _append_lineage(wh, run_id, [r[0] for r in rows if r[1] == "loaded"])
+        append_lineage(wh, run_id, [r[0] for r in rows if r[1] == "loaded"])
     ledger.event(None, _run_status(wh, run_id)).flush()
     return _outcomes(wh, rows, OUTCOME_SCHEMA + ", effective_snapshot_id string")
 
@@ -260,7 +260,7 @@ def _load_star_table(wh: Warehouse, star: StarLayer, name: str, target: str, led
         if stats["rows"] == 0:
             ledger.event(name, "dq_rejected", 0, "table is empty").flush()
             return "dq_rejected", 0
-        rows = _stamped(candidate.withColumn("_snapshot_id", F.lit(target)), ledger.run_id)
+        rows = stamped(candidate.withColumn("_snapshot_id", F.lit(target)), ledger.run_id)
         out = replace_snapshot(wh.spark, rows, wh.store.path(f"gold/{name}"), target, rows.schema)
         ledger.event(name, "loaded", out["inserted"]).flush()
         return "loaded", out["inserted"]
@@ -298,7 +298,7 @@ def star_layer_load(
     if any(r[0] == "fact_order_items" and r[1] == "loaded" for r in rows):
         store_checks(wh, run_id, quality.star_cross_checks(typed, star))
     if any(r[1] == "loaded" for r in rows):
-        _append_lineage(wh, run_id, [r[0] for r in rows if r[1] == "loaded"])
+        append_lineage(wh, run_id, [r[0] for r in rows if r[1] == "loaded"])
     ledger.event(None, _run_status(wh, run_id)).flush()
     return _outcomes(wh, rows)
 

@@ -87,6 +87,53 @@ def contract_failures(typed, name: str) -> DataFrame:
     return rule_counts(typed[name], contract_rules(list(spec.required), list(spec.key), spec.widths))
 
 
+# Rules of the star tables: columns that must be filled, and state widths.
+STAR_REQUIRED = {
+    "dim_customers": ["customer_unique_id", "customer_city", "customer_state", "total_orders"],
+    "dim_products": ["product_id"],
+    "dim_sellers": ["seller_id", "seller_city", "seller_state"],
+    "fact_order_items": [
+        "order_id",
+        "order_item_id",
+        "customer_unique_id",
+        "product_id",
+        "seller_id",
+        "order_purchase_date",
+        "order_status",
+        "price",
+        "freight_value",
+        "total_value",
+    ],
+}
+STAR_WIDTHS = {"dim_customers": {"customer_state": 2}, "dim_sellers": {"seller_state": 2}}
+
+# Decimal text that has over ten digits before the point once rounded to cents.
+TOO_LARGE = r"^[+-]?0*([1-9][0-9]{10,}(\.[0-9]*)?|9999999999\.99[5-9][0-9]*)$"
+
+RUN_STATUSES = ["started", "success", "success_with_warnings", "failed"]
+LOAD_STATUSES = ["pending", "loaded", "failed"]
+
+
+def warehouse_contract_violations(typed, star, events: DataFrame) -> DataFrame:
+    """Per table and rule: rows breaking the rules of star tables, amounts too
+    large for their column, and ledger events of an unknown layer or status.
+
+    ``typed`` must keep the raw text of its columns.  Each table is read by one
+    aggregate; rules that no row breaks count 0."""
+    rules = {t: (star[t], contract_rules(c, STAR_KEYS[t], STAR_WIDTHS.get(t, {}))) for t, c in STAR_REQUIRED.items()}
+    for t in ("order_items", "order_payments"):
+        amounts = [c.name for c in TYPED[t].columns if c.cast == "money"]
+        rules[t] = (typed[t], [(f"precision_{c}", F.count_if(F.trim(RAW_PREFIX + c).rlike(TOO_LARGE))) for c in amounts])
+    known = F.when(F.col("target").isNull(), F.col("status").isin(*RUN_STATUSES)).otherwise(
+        F.col("status").isin(*LOAD_STATUSES) | ((F.col("status") == "dq_rejected") & (F.col("layer") != "bronze"))
+    )
+    rules["load_events"] = (
+        events.dropDuplicates(["event_id"]),
+        [("allowed_layer", F.count_if(~F.col("layer").isin("bronze", "silver", "gold"))), ("allowed_status", F.count_if(~known))],
+    )
+    return _union([rule_counts(df, r).select(F.lit(t).alias("table_name"), "rule", "violations") for t, (df, r) in rules.items()])
+
+
 # --------------------------------------------------------------------------- typed per-table
 
 

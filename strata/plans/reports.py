@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 # Relative accuracy parameter of the quantile sketch (error about 1/accuracy).
 QUANTILE_ACCURACY = 10_000
 
+EARTH_RADIUS_KM = 6371.0
+
 
 def _year_month(c: str) -> F.Column:
     return F.date_format(F.col(c), "yyyy-MM")
@@ -126,6 +128,44 @@ def delivery_days_quantiles(fact: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
+def _km_between(lat_a: F.Column, lng_a: F.Column, lat_b: F.Column, lng_b: F.Column) -> F.Column:
+    """Great-circle distance by the haversine formula; the same both ways."""
+    half = lambda a, b: F.pow(F.sin(F.radians(a - b) / 2), 2)
+    h = half(lat_a, lat_b) + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * half(lng_a, lng_b)
+    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.when(h > 1, 1.0).otherwise(h)))
+
+
+def delivery_lanes(
+    items: DataFrame, orders: DataFrame, customers: DataFrame, sellers: DataFrame, geolocation: DataFrame
+) -> DataFrame:
+    """Per seller state and buyer state: items, freight, mean distance and mean
+    days from purchase to delivery, over typed tables.
+
+    Sellers and customers are placed by zip prefix before they meet the items,
+    so the items are shuffled without looking up a place for each."""
+
+    def placed(people: DataFrame, who: str) -> DataFrame:
+        place = geolocation.select(
+            F.col("geolocation_zip_code_prefix").alias(f"{who}_zip_code_prefix"),
+            F.col("geolocation_lat").alias(f"{who}_lat"),
+            F.col("geolocation_lng").alias(f"{who}_lng"),
+        )
+        found = people.select(f"{who}_id", f"{who}_state", f"{who}_zip_code_prefix").join(place, f"{who}_zip_code_prefix", "left")
+        return found.drop(f"{who}_zip_code_prefix")
+
+    bought = orders.select("order_id", "customer_id", "order_purchase_ts", "delivered_customer_at").join(placed(customers, "customer"), "customer_id")
+    lanes = items.select("order_id", "seller_id", "freight_value").join(bought, "order_id").join(placed(sellers, "seller"), "seller_id")
+    km = _km_between(F.col("seller_lat"), F.col("seller_lng"), F.col("customer_lat"), F.col("customer_lng"))
+    days = F.datediff(F.to_date("delivered_customer_at"), F.to_date("order_purchase_ts"))
+    return lanes.groupBy("seller_state", "customer_state").agg(
+        F.count(F.lit(1)).alias("items"),
+        F.sum("freight_value").cast("decimal(22,2)").alias("freight"),
+        F.count(km).alias("located"),
+        F.avg(km).alias("mean_km"),
+        F.avg(days).alias("mean_days"),
+    )
+
+
 # ----------------------------------------------------------------- reference SQL
 # DuckDB statements over the fact (CTE ``fact``) and dimensions for the
 # newest snapshot.
