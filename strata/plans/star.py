@@ -167,12 +167,8 @@ def fact_order_items(
     pay = order_payment_summary(payments)
     rev = order_latest_review(reviews).select("order_id", "review_score")
     c = customers.select("customer_id", "customer_unique_id")
-    joined = (
-        i.join(o, "order_id")
-        .join(pay, "order_id", "left")
-        .join(rev, "order_id", "left")
-        .join(c, "customer_id")
-    )
+    # People join the orders, not the more numerous items; the rest share order_id.
+    joined = i.join(o.join(c, "customer_id"), "order_id").join(pay, "order_id", "left").join(rev, "order_id", "left")
     purchase_date = F.to_date("order_purchase_ts")
     return joined.select(
         "order_id",
