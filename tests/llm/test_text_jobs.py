@@ -117,7 +117,8 @@ def test_components_of_chains_and_hubs(spark):
 
 
 @pytest.mark.parametrize("unit_docs", [3, 2_000])
-def test_repeated_passages_are_removed_wherever_they_start(docs, rows, monkeypatch, unit_docs):
+@pytest.mark.parametrize("run_hashes", [substring.path_hashes, lambda single, n: substring.path_hashes(single, n) >> np.uint64(61) << np.uint64(61)])
+def test_repeated_passages_are_removed_even_if_hashes_collide(docs, rows, monkeypatch, unit_docs, run_hashes):
     monkeypatch.setattr(substring, "UNIT_DOCS", unit_docs)
     split = {i: (t or "").split() for i, t, _ in rows}
     runs = Counter(tuple(w[k : k + 8]) for w in split.values() for k in range(len(w) - 7))
@@ -125,7 +126,7 @@ def test_repeated_passages_are_removed_wherever_they_start(docs, rows, monkeypat
     for i, words in split.items():
         gone = {k + n for k in range(len(words) - 7) if runs[tuple(words[k : k + 8])] > 1 for n in range(8)}
         want[i] = (len(words), len(gone), " ".join(w for k, w in enumerate(words) if k not in gone))
-    found = substring.remove_repeats(docs, window=8)
+    found = substring.remove_repeats(docs, window=8, run_hashes=run_hashes)
     assert {r.doc_id: tuple(r)[1:] for r in found.collect()} == want
 
 
