@@ -3,7 +3,8 @@
 Every source's documents are dealt by hash into blocks, about as many blocks
 as each block has documents, and a few blocks make a cell.  A source's target
 decides how often each cell is drawn; in the one cell where the target falls,
-the last draw takes only the documents that fill the remaining words.  The draws are then spread over the output
+the last draw takes only the documents that fill the remaining words, and
+later cells give the documents that still fit.  The draws are then spread over the output
 shards by a splitting tree: each node halves its per-source block quotas with
 a multivariate hypergeometric draw, so every shard receives an exact, random
 and disjoint share of each source, and orders it on its own.
@@ -164,11 +165,12 @@ def mixture(
         placed.groupBy("source_no", "cell", "rounds", "rest")
         .agg(F.sum("size").alias("words"), F.collect_set("block").alias("blocks"))
         .withColumn("upto", F.sum("words").over(shuffled))
+        .withColumn("turn", F.row_number().over(shuffled))
         .withColumn("room", F.col("rest") - (F.col("upto") - F.col("words")))
         .withColumn("cut", (F.col("room") > 0) & (F.col("room") < F.col("words")))
         .withColumn("copies", F.col("rounds") + F.when((F.col("room") > 0) & (F.col("words") > 0), 1).otherwise(0))
     )
-    cells = stored(cells.select("source_no", "cell", "blocks", "room", "cut", "copies"), "mix-cells")
+    cells = stored(cells.select("source_no", "cell", "turn", "blocks", "room", "cut", "copies"), "mix-cells")
 
     # Take documents in hash order until one does not fit, then any that still do.
     def fill(state: Column, doc: Column) -> Column:
@@ -182,16 +184,43 @@ def mixture(
         )
 
     start = F.struct(F.col("room"), F.lit(False).alias("skipped"), F.lit(None).cast("long").alias("upto"), F.array().cast("array<bigint>").alias("more"))
-    parts = (
-        placed.join(cells.where("cut").select("source_no", "cell", "room"), ["source_no", "cell"])
-        .groupBy("source_no", "cell", "room", "ticket")
-        .agg(F.sum("size").alias("size"))
-        .groupBy("source_no", "cell", "room")
-        .agg(F.array_sort(F.collect_list(F.struct("ticket", "size"))).alias("docs"))
-        .select("source_no", "cell", F.aggregate("docs", start, fill).alias("part"))
-        .select("source_no", "cell", F.struct("part.upto", "part.more").alias("part"))
-    )
-    draws = cells.where("copies > 0").select("source_no", F.explode("blocks").alias("block"), "copies")
+
+    def filled(cut: DataFrame) -> DataFrame:
+        cell = ["source_no", "cell", "turn", "most", "room"]
+        return (
+            placed.join(cut.select(*cell), ["source_no", "cell"])
+            .where("size <= most")
+            .groupBy(*cell, "ticket")
+            .agg(F.sum("size").alias("size"))
+            .groupBy(*cell)
+            .agg(F.array_sort(F.collect_list(F.struct("ticket", "size"))).alias("docs"))
+            .withColumn("part", F.aggregate("docs", start, fill))
+            .select("source_no", "cell", "turn", F.struct("most", "part.upto", "part.more").alias("part"), F.col("part.room").alias("left"))
+        )
+
+    # Room left after a cell goes to later cells, to documents that fit it, until none does.
+    any_size = F.lit((1 << 63) - 1)
+    last = stored(filled(cells.where("cut").withColumn("most", any_size)), "mix-parts")
+    parts, extra = last.select("source_no", "cell", "part", F.lit(0).alias("extra")), F.lit(1).alias("extra")
+    in_turn = Window.partitionBy("source_no").orderBy("turn")
+    while not (unfilled := last.where("left >= 0.5")).isEmpty():
+        unfilled = unfilled.select("source_no", F.col("turn").alias("after"), "left", F.floor(F.col("left") + 0.5).alias("most"))
+        later = (
+            placed.join(cells.select("source_no", "cell", "turn"), ["source_no", "cell"])
+            .join(unfilled, "source_no")
+            .where("turn > after AND size BETWEEN 1 AND most")
+            .groupBy("source_no", "cell", "turn", "left", "most")
+            .agg(F.sum("size").alias("words"))
+            .withColumn("room", F.col("left") - (F.sum("words").over(in_turn) - F.col("words")))
+            .where("room >= 0.5")
+        )
+        later = stored(later, "mix-later")
+        everything = F.struct("most", any_size.alias("upto"), F.array().cast("array<bigint>").alias("more")).alias("part")
+        last = stored(filled(later.where("words > room + 0.5")), "mix-parts")
+        parts = parts.union(later.where("words <= room + 0.5").select("source_no", "cell", everything, extra)).union(last.select("source_no", "cell", "part", extra))
+    parts = stored(parts, "mix-parts")
+    drawn = cells.join(parts.select("source_no", "cell", "extra"), ["source_no", "cell"], "left").withColumn("copies", F.col("copies") + F.coalesce("extra", F.lit(0)))
+    draws = drawn.where("copies > 0").select("source_no", F.explode("blocks").alias("block"), "copies")
     draws = draws.select("source_no", "block", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
     seated = (
         _shards_of_draws(draws, depth, seed)
@@ -209,7 +238,7 @@ def mixture(
         "left",
     )
     part = F.col("_b.part")
-    whole = part.isNull() | F.coalesce(inner <= part["upto"], F.lit(False)) | F.array_contains(part["more"], inner)
+    whole = part.isNull() | F.coalesce((inner <= part["upto"]) & (F.col(f"{name}.size") <= part["most"]), F.lit(False)) | F.array_contains(part["more"], inner)
     shards = F.when(whole, F.col("_b.shards")).otherwise(F.slice("_b.shards", 1, F.greatest(F.size("_b.shards") - 1, F.lit(0))))
     return joined.withColumn(
         name,

@@ -78,6 +78,16 @@ def test_mix_comes_near_its_targets_and_repeats_agree(docs, rows):
     assert Counter(r.doc_id for r in mixed.collect()) == Counter({r.doc_id: len(r.shards) for r in plan if r.shards})
 
 
+def test_mix_fills_the_room_a_very_long_document_leaves(spark):
+    sizes = [(i, 150_000 if i == 7 else 20, "a") for i in range(4_000)] + [(9_000 + i, 1_000, "b") for i in range(60)]
+    docs = spark.createDataFrame(sizes, "doc_id long, n int, source string").select("doc_id", F.repeat(F.lit("ka "), F.col("n")).alias("text"), "source")
+    for seed in range(3):
+        plan = mixing.mixture(docs, weights=(1, 1), seed=seed).select("source", "mix.*").where("source = 'a'").collect()
+        fewest = min(len(r.shards) for r in plan)
+        left = plan[0].target - sum(r["size"] * len(r.shards) for r in plan)
+        assert -0.5 <= left < min(r["size"] for r in plan if len(r.shards) == fewest)
+
+
 def test_targets_stop_at_three_times_a_source(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 1000), ("c", 40), (None, 0)], "source string, source_size long")
     found = {r.source: r.target for r in mixing.source_targets(sizes, (5, 2, 1), 3).collect()}
