@@ -44,6 +44,14 @@ def word_count(text: str | Column) -> Column:
     return F.length(F.regexp_replace(letters, f"{SPACE}++", "")).cast("long")
 
 
+def first_of_each(rows: DataFrame, keys: list[str], id_col: str, text_col: str, columns: list[str]) -> DataFrame:
+    """Exactly one row for each value of ``keys``: the one with the smallest id, or
+    any if none has an id.  Of rows equal in id, a hash of the text decides."""
+    order = F.struct(F.col(id_col).isNull(), F.col(id_col), F.xxhash64(text_col))
+    first = F.min_by(F.struct(*columns), order).alias("_row")
+    return rows.groupBy(*keys).agg(first).select("_row.*")
+
+
 def unused_name(df: DataFrame, name: str) -> str:
     """``name``, lengthened until the frame has no such column."""
     taken = {c.lower() for c in df.columns}

@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.common import SPACE, whole_text
+from strata.llm.common import SPACE, first_of_each, unused_name, whole_text
 
 
 def normalised(text: str | Column) -> Column:
@@ -60,7 +60,9 @@ def exact_duplicates(
 
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the copies; rows without an id stay, as nothing names them."""
-    verdicts = exact_duplicates(docs, id_col, text_col)
-    dropped = verdicts.where(~F.col("kept")).select(F.col("doc_id").alias(id_col))
-    return docs.join(dropped, id_col, "left_anti").select(*docs.columns)
+    """``docs`` with exactly one row of each group of equal texts, the one with the
+    smallest id.  Rows are told apart by their text, so repeated or missing ids
+    neither save a copy nor drop another text."""
+    body, key = normalised(text_col), unused_name(docs, "text_key")
+    keyed = docs.withColumn(key, F.struct(md5_bytes(body), F.unhex(F.sha2(body, 256))))
+    return first_of_each(keyed, [key], id_col, text_col, docs.columns)

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.common import stored, whole_text
+from strata.llm.common import first_of_each, stored, unused_name, whole_text
 from strata.llm.components import connected_components
 
 #: Rows of one index cell; a band value with more is split into pairs of parts.
@@ -185,6 +185,17 @@ def near_links(codes: DataFrame, max_bits: int) -> DataFrame:
     return placed.groupBy("band", "cell", "part", "other").applyInPandas(linked, "a long, b long")
 
 
+def _named_components(marked: DataFrame, max_bits: int) -> DataFrame:
+    """``fingerprint, component, component_id`` for every fingerprint."""
+    codes = stored(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "codes")
+    groups = connected_components(near_links(codes.select("fingerprint"), max_bits))
+    joined = codes.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn(
+        "component", F.coalesce("component", "fingerprint")
+    )
+    named = joined.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    return joined.select("fingerprint", "component").join(named, "component")
+
+
 def simhash_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 4, max_bits: int = 4
 ) -> DataFrame:
@@ -195,19 +206,21 @@ def simhash_duplicates(
     have fingerprint 0.  Rows without an id get their component like others.
     """
     marked = stored(fingerprints(docs, id_col, text_col, shingle_words), "fingerprints")
-    codes = stored(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "codes")
-    groups = connected_components(near_links(codes.select("fingerprint"), max_bits))
-    joined = codes.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn(
-        "component", F.coalesce("component", "fingerprint")
-    )
-    named = joined.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = joined.select("fingerprint", "component").join(named, "component").drop("component")
-    return marked.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return marked.join(_named_components(marked, max_bits), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
-def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """``docs`` with one document per component, the one with its smallest id;
-    rows without an id stay, as nothing names them."""
-    found = simhash_duplicates(docs, id_col, text_col, **options)
-    dropped = found.where("doc_id <> component_id").select(F.col("doc_id").alias(id_col))
-    return docs.join(dropped, id_col, "left_anti").select(*docs.columns)
+def drop_near_duplicates(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 4, max_bits: int = 4
+) -> DataFrame:
+    """``docs`` with exactly one row per component, the one with its smallest id.
+    Rows are told apart by their fingerprint, so ids may repeat or be missing."""
+
+    @F.pandas_udf("long")
+    def code(texts: pd.Series) -> pd.Series:
+        return pd.Series([fingerprint(t, shingle_words) for t in texts], dtype="int64")
+
+    marked = stored(fingerprints(docs, id_col, text_col, shingle_words), "fingerprints")
+    found = _named_components(marked, max_bits).select(F.struct("fingerprint", "component").alias("_c"))
+    mark = unused_name(docs, "code")
+    coded = docs.withColumn(mark, code(whole_text(text_col))).join(found, F.col(mark) == F.col("_c.fingerprint"))
+    return first_of_each(coded.withColumn(mark, F.col("_c.component")), [mark], id_col, text_col, docs.columns)

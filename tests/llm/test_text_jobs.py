@@ -55,6 +55,16 @@ def test_exact_copies_are_grouped_even_if_hashes_collide(docs, rows, content_has
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {k for _, k, *_ in want}
 
 
+def test_one_row_of_each_text_stays_whatever_the_ids(spark):
+    # Made-up loads: one appended twice, copies without an id, and an id shared by two texts.
+    a, b, c, d = (prose(i, 60) for i in range(200, 204))
+    rows = [(1, a), (1, a), (None, b), (None, b), (2, c), (3, c), (3, d), (None, a)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    want = sorted([(a, 1), (b, None), (c, 2), (d, 3)])
+    for drop in (exact_dedup.drop_exact_duplicates, simhash.drop_near_duplicates):
+        assert sorted((r.text, r.doc_id) for r in drop(docs).collect()) == want
+
+
 def exact_dedup_key(text: str | None) -> str:
     return " ".join(f"|{text or ''}|".split())
 
