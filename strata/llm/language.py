@@ -47,6 +47,8 @@ class LanguageModel:
     weights: np.ndarray
     bias: np.ndarray
     temperature: float = 1.0
+    #: Texts that score less are in none of the languages.
+    least_score: float = 0.0
 
     def features(self, found: np.ndarray, counts: np.ndarray) -> np.ndarray:
         x = (1 + np.log(counts)) * self.idf[found]
@@ -70,7 +72,7 @@ def _softmax(z: np.ndarray) -> np.ndarray:
 
 
 def fit(rows: list[tuple[str, np.ndarray, np.ndarray]], epochs: int = 3, rate: float = 0.5, l1: float = 0.01, l2: float = 0.1) -> LanguageModel:
-    """Fit on ``(language, grams, counts)``; every fifth row sets the temperature."""
+    """Fit on ``(language, grams, counts)``; every fifth row sets the temperature and the least score."""
     names = sorted({r[0] for r in rows})
     seen = np.zeros(FEATURES)
     for _, found, _ in rows:
@@ -98,6 +100,9 @@ def fit(rows: list[tuple[str, np.ndarray, np.ndarray]], epochs: int = 3, rate: f
     grid = np.geomspace(0.05, 5, 60)
     loss = [-np.log(_softmax(scores / t)[np.arange(len(truth)), truth] + 1e-12).mean() for t in grid]
     model.temperature = float(grid[int(np.argmin(loss))])
+    # Half way from a blind guess to the lowest score of the rows set aside, so that all of those stay.
+    lowest = _softmax(scores / model.temperature).max(axis=1).min()
+    model.least_score = float(lowest + 1 / len(names)) / 2
     return model
 
 
@@ -134,5 +139,15 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """``docs`` without the texts whose language cannot be told."""
-    return docs.where(language_of(model, text_col)["lang"] != "und")
+    """``docs`` without the texts whose language cannot be told: those without a
+    letter and those below the model's least score.  A model that knows no
+    language rejects only the former."""
+
+    @F.pandas_udf("boolean")
+    def told(texts: pd.Series) -> pd.Series:
+        if not model.languages:
+            return pd.Series([bool(_NO_LETTER.sub("", t)) for t in texts], dtype=bool)
+        found = [model.predict(t) for t in texts]
+        return pd.Series([lang != "und" and score >= model.least_score for lang, score in found], dtype=bool)
+
+    return docs.where(told(whole_text(text_col)))

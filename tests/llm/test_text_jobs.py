@@ -197,6 +197,10 @@ def test_languages_are_told_apart_on_texts_not_learned_from(spark):
     assert all(found[i][0] == lang and 0 < found[i][1] <= 1 for i, _, lang in texts)
     assert {r.doc_id for r in language.keep_identified(docs, model).collect()} == {i for i, *_ in texts}
     assert language.learn_languages(docs.limit(0)).predict("ka") == ("und", 0.0)
+    # A made-up text in none of the alphabets, and a table without any label.
+    assert language.keep_identified(docs.limit(1).withColumn("text", F.lit("жзж ъыъ жъз")), model).count() == 0
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert {r.doc_id for r in language.keep_identified(docs, language.learn_languages(unlabelled)).collect()} == {i for i, *_ in texts}
 
 
 def test_toxic_clauses_are_learned_and_context_lowers_them(spark):
