@@ -37,10 +37,10 @@ def choose_cuts(doc_ends: np.ndarray, sentence_ends: np.ndarray, window: int) ->
     total = int(doc_ends[-1])
     soft = np.unique(np.concatenate(([0], doc_ends, sentence_ends)))
     soft = soft[soft <= total]
-    # A full sequence may follow every few ends; more would change little.
+    # A full sequence may follow every end.
     wide = np.flatnonzero(np.diff(soft) > window)
     gaps = [np.arange(soft[i], soft[i + 1], window)[1:] for i in wide]
-    hard = np.concatenate([soft[::2] + window, *gaps])
+    hard = np.concatenate([soft + window, *gaps])
     ends = np.unique(np.concatenate((soft, hard[hard < total])))
     price = np.full(len(ends), HARD_CUT)
     price[np.searchsorted(ends, soft)] = SENTENCE_CUT

@@ -186,6 +186,10 @@ def test_packed_pieces_cover_every_document_once(docs, encoded):
     assert sum(256 - n for n in lengths if n & (n - 1)) < 0.05 * sum(lengths)
 
 
+def test_a_full_sequence_may_follow_every_end():
+    assert packing.choose_cuts(np.array([49, 85, 161]), np.array([], dtype=int), 64) == [49, 113, 145, 161]
+
+
 def test_languages_are_told_apart_on_texts_not_learned_from(spark):
     alphabets = {"aa": "bcd aeo", "bb": "klm aeo", "cc": "rst iuy"}
     draw = random.Random(1)
