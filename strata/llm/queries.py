@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import exact_dedup, language, mixing, packing, pii, simhash, substring, token_store, toxicity, vectors
+from strata.llm import exact_dedup, language, merkle, mixing, packing, pii, simhash, substring, token_store, toxicity, vectors
 from strata.llm.common import read_table
 from strata.session import fresh_dir
 
@@ -93,3 +93,16 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without passages of 35 words that repeat."""
     found = substring.remove_repeats(read_table(spark, folder, "documents"), window=35)
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's hash, its proof against the dataset's root hash, and whether
+    it still leads there after every seventh document was changed."""
+    docs = read_table(spark, folder, "documents")
+    changed = (_id_slice(7) == 0).cast("long")
+    digest = lambda n_chars: merkle.record_digest("doc_id", "source", "lang", n_chars, "text")
+    leaves = docs.select("doc_id", "lang", digest(F.col("n_chars")).alias("leaf"), digest(F.col("n_chars") + changed).alias("found"))
+    proofs = merkle.merkle_proofs(leaves, leaf="leaf", group="lang", order="doc_id")
+    proofs = proofs.withColumn("folded_root", merkle.refold(F.col("found"), F.col("path")))
+    proof = merkle.siblings_digest(F.col("path")).alias("proof_sha256")
+    return proofs.select("doc_id", "leaf", "subroot", "root", proof, "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
