@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import exact_dedup, language, merkle, mixing, packing, pii, simhash, substring, token_store, toxicity, vectors
+from strata.llm import exact_dedup, language, merkle, mixing, packing, pii, resampling, simhash, substring, token_store, toxicity, vectors
 from strata.llm.common import read_table
 from strata.session import fresh_dir
 
@@ -106,3 +106,8 @@ def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
     proofs = proofs.withColumn("folded_root", merkle.refold(F.col("found"), F.col("path")))
     proof = merkle.siblings_digest(F.col("path")).alias("proof_sha256")
     return proofs.select("doc_id", "leaf", "subroot", "root", proof, "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def target_resampling(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn to resemble the benchmark's texts."""
+    return resampling.importance_draw(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
