@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import exact_dedup, language, merkle, mixing, packing, pii, resampling, simhash, substring, token_store, toxicity, vectors
+from strata.llm import exact_dedup, jaccard, language, merkle, mixing, packing, pii, resampling, simhash, substring, token_store, toxicity, vectors
 from strata.llm.common import read_table
 from strata.session import fresh_dir
 
@@ -111,3 +111,8 @@ def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
 def target_resampling(spark: SparkSession, folder: str) -> DataFrame:
     """A tenth of the documents, drawn to resemble the benchmark's texts."""
     return resampling.importance_draw(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def shingle_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Group of documents that share nine tenths of their three-word shingles."""
+    return jaccard.jaccard_duplicates(read_table(spark, folder, "documents"), shingle_words=3, percent=90)
