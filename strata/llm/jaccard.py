@@ -3,10 +3,11 @@
 Sets are dealt to size bands.  Within a band, two similar sets differ in so few
 shingles that, when shingles are dealt to one part more than that, some part is
 the same in both.  Sets that share a part of a band therefore meet in a tile,
-and no similar pair is missed.  In a tile, bitmap signatures bound the overlap
-of two sets from above; only pairs that may still be similar have their sorted
-shingle arrays intersected, and pairs that already form one component are
-passed over.
+and no similar pair is missed.  Tiles hold bitmap signatures only, whose bit
+counts bound the overlap of two sets from above.  Sets that may be similar by
+that bound, directly or through others, then bring their sorted shingle arrays
+to one more tile, where arrays are intersected; pairs that already form one
+component are passed over.
 """
 
 from __future__ import annotations
@@ -22,8 +23,8 @@ from pyspark.sql import functions as F
 from strata.llm.common import stored, whole_text
 from strata.llm.components import connected_components
 
-#: Shingle hashes that are compared in one tile; a tile with more is split into pairs of parts.
-TILE_SHINGLES = 4_000_000
+#: Sets, and hashes in all of them, compared in one tile; a tile with more is split into pairs of parts.
+TILE_SETS, TILE_SHINGLES = 10_000, 4_000_000
 #: Largest size of each band relative to the one before.
 BAND_GROWTH = 1.25
 
@@ -79,62 +80,74 @@ def part_keys(found: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(keys) if keys else np.empty(0, dtype=np.uint64)
 
 
-def link_sets(sets: list[np.ndarray], percent: int, side: np.ndarray | None = None) -> np.ndarray:
-    """For each set, the position of its component's first set, smallest sets first.
+def bitmap(found: np.ndarray) -> np.ndarray:
+    """One bit per place, telling whether an odd number of shingles fall on it.
 
-    With ``side``, only sets of different sides are compared."""
-    sizes = np.array([len(s) for s in sets])
+    Two bitmaps differ in no more bits than their sets in shingles.  There are
+    about as many places as shingles, a power of two."""
+    places = 1 << max(9, len(found).bit_length())
+    counts = np.bincount((found & np.uint64(places - 1)).astype(np.int64), minlength=places)
+    return np.packbits((counts & 1).astype(bool), bitorder="little")
+
+
+def _same_width(bitmaps: list[np.ndarray]) -> np.ndarray:
+    """Bitmaps as rows of 64-bit numbers, the wider ones folded to the narrowest."""
+    width = min(map(len, bitmaps))
+    return np.array([np.bitwise_xor.reduce(b.reshape(-1, width), axis=0) for b in bitmaps]).view(np.uint64)
+
+
+def link_sets(sizes: np.ndarray, bitmaps: list[np.ndarray], percent: int, sets: list[np.ndarray] | None = None, side: np.ndarray | None = None) -> np.ndarray:
+    """For each set, the position of one set that stands for its component.
+
+    Without ``sets``, all pairs that their bitmaps allow are linked.  With
+    ``side``, only sets of different sides are compared."""
     order = np.argsort(sizes, kind="stable")
-    sizes, sets = sizes[order], [sets[i] for i in order]
-    side = None if side is None else side[order]
-    # A bit tells whether an odd number of shingles fall on it, so two bitmaps
-    # differ in no more bits than their sets in shingles.
-    bits = 64 * max(8, -(-int(sizes[-1]) // 64))
-    odd = np.array([np.packbits((np.bincount((s % np.uint64(bits)).astype(np.int64), minlength=bits) & 1).astype(bool)) for s in sets])
-    odd = odd.view(np.uint64)
-    label = np.arange(len(sets))
-    for i, own in enumerate(sets):
+    sizes, odd, label = sizes[order], _same_width(bitmaps)[order], np.arange(len(sizes))
+    side = np.arange(len(sizes)) if side is None else side[order]
+    for i in range(len(sizes)):
         last = np.searchsorted(sizes, sizes[i] * 100 // percent, side="right")
-        others = i + 1 + np.flatnonzero(label[i + 1 : last] != label[i])
-        if side is not None:
-            others = others[side[others] != side[i]]
-        if not len(others):
-            continue
+        others = i + 1 + np.flatnonzero((label[i + 1 : last] != label[i]) & (side[i + 1 : last] != side[i]))
         total = sizes[i] + sizes[others]
         overlap = (total - np.bitwise_count(odd[others] ^ odd[i]).sum(axis=1, dtype=np.int64)) // 2
-        for j in others[100 * overlap >= percent * (total - overlap)]:
-            if label[j] == label[i]:
-                continue
-            common = len(np.intersect1d(own, sets[j], assume_unique=True))
-            if 100 * common >= percent * (len(own) + len(sets[j]) - common):
-                low, high = sorted((label[i], label[j]))
-                label[label == high] = low
-    found = np.empty(len(sets), dtype=np.int64)
+        near = others[100 * overlap >= percent * (total - overlap)]
+        if sets is None:
+            label[np.isin(label, label[near])] = label[i]
+            continue
+        for j in near:
+            if label[j] != label[i]:
+                common = len(np.intersect1d(sets[order[i]], sets[order[j]], assume_unique=True))
+                if 100 * common >= percent * (sizes[i] + sizes[j] - common):
+                    label[label == label[j]] = label[i]
+    found = np.empty(len(sizes), dtype=np.int64)
     found[order] = order[label]
     return found
 
 
-def _similar_pairs(tiles: DataFrame, percent: int) -> DataFrame:
+def _tile_links(rows: DataFrame, percent: int, exact: bool) -> DataFrame:
     """Links ``a, b`` that join the similar sets of each tile.
 
-    ``tiles`` holds ``tile, load, node, shingles``; the load is the tile's number of hashes."""
-    total = tiles.select("tile", "load").distinct().agg(F.sum("load")).first()[0] or 0
-    parts = F.ceil(F.col("load") / TILE_SHINGLES).cast("int")
-    dealt = tiles.withColumn("parts", parts).withColumn("own", F.pmod(F.xxhash64("node"), "parts").cast("int"))
-    dealt = dealt.select("*", F.explode(F.expr("sequence(0, parts - 1)")).alias("other"))
-    small, cells = F.col("parts") == 1, 1 + total // TILE_SHINGLES
+    ``rows`` holds ``tile, node, n_shingles`` and ``value``: shingles if the
+    links are to be ``exact``, else bitmaps."""
+    rows = stored(rows, "tile-rows")
+    hashes = F.sum("n_shingles") / (TILE_SHINGLES if exact else 64 * TILE_SHINGLES)
+    loads = stored(rows.groupBy("tile").agg(F.greatest(hashes, F.count(F.lit(1)) / TILE_SETS).alias("load")), "tile-loads")
+    cells = 1 + int(loads.agg(F.sum("load")).first()[0] or 0)
+    dealt = rows.join(loads.select("tile", F.ceil("load").cast("int").alias("parts")), "tile")
+    dealt = dealt.withColumn("own", F.pmod(F.xxhash64("node"), "parts").cast("int")).select("*", F.explode(F.expr("sequence(0, parts - 1)")).alias("other"))
+    small = F.col("parts") == 1
     placed = dealt.select(
         F.when(small, F.pmod(F.xxhash64("tile"), F.lit(cells))).otherwise(F.col("tile")).alias("cell"),
         small.alias("small"), F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
-        "tile", "own", "node", "shingles",
+        "tile", "own", "node", "n_shingles", "value",
     )
 
     def linked(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         found = []
         for _, tile in rows.groupby("tile", sort=False):
-            node = tile["node"].to_numpy()
-            sets = [np.asarray(s).view(np.uint64) for s in tile["shingles"]]
-            first = node[link_sets(sets, percent, tile["own"].to_numpy() if key[2] != key[3] else None)]
+            node, sizes = tile["node"].to_numpy(), tile["n_shingles"].to_numpy()
+            sets = [np.asarray(s).view(np.uint64) for s in tile["value"]] if exact else None
+            bitmaps = list(map(bitmap, sets)) if exact else [np.frombuffer(b, dtype=np.uint8) for b in tile["value"]]
+            first = node[link_sets(sizes, bitmaps, percent, sets, tile["own"].to_numpy() if key[2] != key[3] else None)]
             found.append(pd.DataFrame({"a": first, "b": node})[first != node])
         return pd.concat(found)
 
@@ -158,9 +171,10 @@ def jaccard_duplicates(
         for batch in batches:
             sets = [shingles(t, shingle_words) for t in batch.pop("body")]
             keys = [part_keys(s, percent).view(np.int64) for s in sets]
-            yield batch.assign(n_shingles=[len(s) for s in sets], digest=[md5(s).digest() for s in sets], keys=keys)
+            bits = [bitmap(s).tobytes() if len(k) else b"" for s, k in zip(sets, keys)]
+            yield batch.assign(n_shingles=[len(s) for s in sets], digest=[md5(s).digest() for s in sets], keys=keys, bits=bits)
 
-    marked = texts.mapInPandas(marks, f"doc_id {id_type}, text_key long, n_shingles long, digest binary, keys array<long>")
+    marked = texts.mapInPandas(marks, f"doc_id {id_type}, text_key long, n_shingles long, digest binary, keys array<long>, bits binary")
     marked = stored(marked.withColumn("node", F.monotonically_increasing_id()), "shingle-marks")
     sets = marked.where("n_shingles > 0").groupBy("digest").agg(F.min("node").alias("node"), F.min("doc_id").alias("first_id"))
     sets = stored(sets, "shingle-sets")
@@ -170,21 +184,23 @@ def jaccard_duplicates(
     shared = stored(parts.groupBy("tile").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1").select("tile"), "shared-parts")
     members = stored(parts.join(shared, "tile"), "tile-members")
     # Parts shared by the very same sets would repeat the work of one tile.
-    tiles = members.groupBy("tile").agg(F.sum("n_shingles").alias("load"), F.bit_xor(F.xxhash64("node")).alias("x"), F.sum(F.col("node").cast("decimal(38,0)")).alias("s"))
-    tiles = stored(tiles.groupBy("load", "x", "s").agg(F.min("tile").alias("tile")).select("tile", "load"), "tiles")
-    members = members.join(tiles, "tile").select("tile", "load", "node")
+    tiles = members.groupBy("tile").agg(F.count(F.lit(1)).alias("sets"), F.bit_xor(F.xxhash64("node")).alias("x"), F.sum(F.col("node").cast("decimal(38,0)")).alias("s"))
+    tiles = stored(tiles.groupBy("sets", "x", "s").agg(F.min("tile").alias("tile")).select("tile"), "tiles")
+    signed = members.join(tiles, "tile").join(marked.select("node", F.col("bits").alias("value")), "node")
+    possible = stored(connected_components(_tile_links(signed, percent, exact=False)), "possible-groups")
 
-    wanted = marked.join(members.select("node").distinct(), "node", "left_semi")
-    wanted = stored(wanted.select("node", "text_key", F.col("doc_id").alias("own_id")), "tile-texts")
+    wanted = marked.join(possible, "node").select("node", "component", "text_key", F.col("doc_id").alias("own_id"))
+    wanted = stored(wanted, "possible-texts")
     again = texts.join(wanted, (texts["text_key"] == wanted["text_key"]) & F.col("doc_id").eqNullSafe(F.col("own_id")))
-    again = again.groupBy("node").agg(F.first("body").alias("body"))
+    again = again.groupBy("component", "node").agg(F.first("body").alias("body"))
 
     def arrays(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"node": batch["node"], "shingles": [shingles(t, shingle_words).view(np.int64) for t in batch["body"]]})
+            sets = [shingles(t, shingle_words).view(np.int64) for t in batch["body"]]
+            yield pd.DataFrame({"tile": batch["component"], "node": batch["node"], "n_shingles": [len(s) for s in sets], "value": sets})
 
-    full = stored(again.mapInPandas(arrays, "node long, shingles array<long>"), "shingle-arrays")
-    groups = connected_components(_similar_pairs(members.join(full, "node"), percent))
+    full = again.mapInPandas(arrays, "tile long, node long, n_shingles long, value array<long>")
+    groups = connected_components(_tile_links(full, percent, exact=True))
 
     joined = sets.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     names = stored(joined.groupBy("component").agg(F.min("first_id").alias("component_id")), "component-names")

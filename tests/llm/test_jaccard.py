@@ -38,9 +38,10 @@ def components(sets: list[set], ids: list, percent: int) -> list:
     return [first[g] for g in group]
 
 
-@pytest.mark.parametrize("words, percent, tile", [(3, 90, 4_000_000), (3, 90, 600), (5, 80, 4_000_000), (2, 60, 3_000)])
-def test_components_equal_those_of_all_pairs(spark, monkeypatch, words, percent, tile):
-    monkeypatch.setattr(jaccard, "TILE_SHINGLES", tile)
+@pytest.mark.parametrize("words, percent, sets, hashes", [(3, 90, 10_000, 4_000_000), (3, 90, 5, 600), (5, 80, 10_000, 4_000_000), (2, 60, 3, 3_000)])
+def test_components_equal_those_of_all_pairs(spark, monkeypatch, words, percent, sets, hashes):
+    monkeypatch.setattr(jaccard, "TILE_SETS", sets)
+    monkeypatch.setattr(jaccard, "TILE_SHINGLES", hashes)
     texts = made_up_texts(300)
     ids = [None if i % 50 == 9 else i for i in range(len(texts))]
     split = [(t or "").encode().lower().split() for t in texts]
