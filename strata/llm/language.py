@@ -28,7 +28,7 @@ _GRAM = (np.uint32(0x9E3779B1), np.uint32(0x85EBCA77), np.uint32(0xC2B2AE3D))
 def gram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
     """Hashed 1- to 3-grams of the letters of a whole text, and how often each occurs."""
     letters = _NO_LETTER.sub(" ", text.lower()).strip()
-    if not letters:
+    if not any(map(str.isalpha, letters)):  # signs like a half are neither letters nor digits
         return np.empty(0, np.int64), np.empty(0, np.int64)
     codes = np.frombuffer(f" {letters} ".encode("utf-32-le", "surrogatepass"), dtype="<u4")
     hashed, grams = np.zeros(len(codes), np.uint32), []

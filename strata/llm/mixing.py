@@ -230,22 +230,23 @@ def mixture(
     )
     used = stored(seated.join(parts, ["source_no", "cell"], "left"), "mix-draws")
 
-    inner, outer = F.col(f"{name}.ticket"), sources.select(F.struct(*sources.columns).alias("_s"))
+    s, b = unused_name(docs, "_s"), unused_name(docs, "_b")
+    inner, outer = F.col(f"{name}.ticket"), sources.select(F.struct(*sources.columns).alias(s))
     marked = docs.withColumn(name, mark)
-    joined = marked.join(outer, F.col(f"{name}.source").eqNullSafe(F.col("_s.source")), "left").join(
-        used.select(F.struct(*used.columns).alias("_b")),
-        (F.col("_b.source_no") == F.col("_s.source_no")) & (F.col("_b.block") == F.pmod(inner, F.col("_s.n_blocks")).cast("int")),
+    joined = marked.join(outer, F.col(f"{name}.source").eqNullSafe(F.col(f"{s}.source")), "left").join(
+        used.select(F.struct(*used.columns).alias(b)),
+        (F.col(f"{b}.source_no") == F.col(f"{s}.source_no")) & (F.col(f"{b}.block") == F.pmod(inner, F.col(f"{s}.n_blocks")).cast("int")),
         "left",
     )
-    part = F.col("_b.part")
+    part = F.col(f"{b}.part")
     whole = part.isNull() | F.coalesce((inner <= part["upto"]) & (F.col(f"{name}.size") <= part["most"]), F.lit(False)) | F.array_contains(part["more"], inner)
-    shards = F.when(whole, F.col("_b.shards")).otherwise(F.slice("_b.shards", 1, F.greatest(F.size("_b.shards") - 1, F.lit(0))))
+    shards = F.when(whole, F.col(f"{b}.shards")).otherwise(F.slice(f"{b}.shards", 1, F.greatest(F.size(f"{b}.shards") - 1, F.lit(0))))
     return joined.withColumn(
         name,
         F.struct(
             F.col(f"{name}.size").alias("size"),
-            F.col("_s.source_size").alias("source_size"),
-            F.col("_s.target").alias("target"),
+            F.col(f"{s}.source_size").alias("source_size"),
+            F.col(f"{s}.target").alias("target"),
             F.coalesce(shards, F.array().cast("array<int>")).alias("shards"),
             inner.alias("ticket"),
         ),

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.common import first_of_each, stored, unused_name, whole_text
+from strata.llm.common import stored, unused_name, whole_text
 from strata.llm.components import connected_components
 
 #: Rows of one index cell; a band value with more is split into pairs of parts.
@@ -219,8 +219,10 @@ def drop_near_duplicates(
     def code(texts: pd.Series) -> pd.Series:
         return pd.Series([fingerprint(t, shingle_words) for t in texts], dtype="int64")
 
-    marked = stored(fingerprints(docs, id_col, text_col, shingle_words), "fingerprints")
-    found = _named_components(marked, max_bits).select(F.struct("fingerprint", "component").alias("_c"))
-    mark = unused_name(docs, "code")
-    coded = docs.withColumn(mark, code(whole_text(text_col))).join(found, F.col(mark) == F.col("_c.fingerprint"))
-    return first_of_each(coded.withColumn(mark, F.col("_c.component")), [mark], id_col, text_col, docs.columns)
+    mark, row = unused_name(docs, "code"), unused_name(docs, "row")
+    coded = stored(docs.withColumns({mark: code(whole_text(text_col)), row: F.monotonically_increasing_id()}), "fingerprinted")
+    # Rows are compared by a few numbers; only those that stay are read whole again.
+    slim = coded.select(F.col(id_col).alias("doc_id"), F.col(mark).alias("fingerprint"), F.col(row).alias("at"), F.xxhash64(text_col).alias("text_key"))
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "text_key", "at")
+    first = slim.join(_named_components(slim, max_bits), "fingerprint").groupBy("component").agg(F.min_by("at", order).alias(row))
+    return coded.join(stored(first.select(row), "rows-that-stay"), row, "left_semi").select(*docs.columns)

@@ -9,21 +9,19 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 
-#: Words remembered by a worker before it starts afresh, and encoded at a time.
-REMEMBERED_WORDS, WORDS_AT_ONCE = 1_000_000, 10_000
-#: Characters of text that are encoded together.
-CHARS_AT_ONCE = 4_000_000
+#: Characters of the words that a worker remembers before it starts afresh; each takes some 30 bytes.
+REMEMBERED_CHARS = 5_000_000
+#: Words encoded at a time, and characters of text taken together.
+WORDS_AT_ONCE, CHARS_AT_ONCE = 10_000, 1_000_000
 #: White space other than blanks and line ends.
 _RARE_SPACE = re.compile("[\t\v\f\r\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 
 
-_NO_SPACE = re.compile(r"\S+").fullmatch
-
-
 def _has_wide_space(text: str) -> bool:
-    """Whether a blank may touch other white space, where the ids of a word
-    depend on what surrounds it."""
-    return "  " in text or " \n" in text or "\n " in text or _RARE_SPACE.search(text) is not None
+    """Whether some white space may be more than lone blanks and one or two line
+    ends, so that its ids depend on what surrounds it."""
+    wide = "  " in text or " \n" in text or "\n " in text or "\n\n\n" in text or text.endswith("\n\n")
+    return wide or _RARE_SPACE.search(text) is not None
 
 
 def default_tokenizer() -> str:
@@ -34,23 +32,29 @@ def default_tokenizer() -> str:
 class TokenEncoder:
     """Encodes whole texts with a byte-level BPE of the tokenizers library.
 
-    Such a BPE never merges across a blank that stands alone, so each word is
-    encoded once, with the blank before it, and remembered.  A text with wider
-    white space is encoded as a whole.  Either way the ids are those of the
-    whole text.
+    Such a BPE never merges across a lone blank or line end, so each word is
+    encoded once, with the blank or line end before it, and remembered.  A text
+    with wider white space or a special token is encoded as a whole.  Either
+    way the ids are those of the whole text.
     """
 
     def __init__(self, spec: str) -> None:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(spec)
-        self._tokenizer.encode_special_tokens = True
-        self._known: dict[str, bytes] = {}
+        special = [re.escape(t.content) for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._has_special = re.compile("|".join(special) or "(?!)").search
+        self._forget()
+        self._marks = {mark: self._ids([mark])[0].tobytes() for mark in ",."}
         # A byte-level token is written with one letter for each of its bytes.
         self._lengths = np.zeros(self._tokenizer.get_vocab_size(), dtype=np.int64)
         for token, i in self._tokenizer.get_vocab().items():
             self._lengths[i] = len(token)
 
+    def _forget(self) -> None:
+        self._known = {"": self._ids([" "])[0].tobytes()}  # a blank that ends a text
+        self._known_chars = 0
+
     def __call__(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
         """Ids of each text as unsigned 32-bit numbers, without special tokens.
 
@@ -68,16 +72,15 @@ class TokenEncoder:
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
         split: list[list[str] | None] = []
         for text in texts:
-            if _has_wide_space(text):
+            text = "\n" + text  # the first word follows a line end too, whose id is dropped below
+            if _has_wide_space(text) or self._has_special(text):
                 split.append(None)
             else:
-                words = text.split(" ")
-                words[0] += " "  # no word holds a blank, so this marks one without a blank before it
-                split.append(words)
+                split.append(text.replace("\n", " \n")[1:].split(" "))
         self._learn(set().union(*(w for w in split if w)))
         whole = iter(self._ids([t for t, w in zip(texts, split) if w is None]))
         known = self._known.__getitem__
-        return [next(whole) if w is None else np.frombuffer(b"".join(map(known, w)), dtype="<u4") for w in split]
+        return [next(whole) if w is None else np.frombuffer(b"".join(map(known, w)), dtype="<u4")[1:] for w in split]
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(c.ids, dtype="<u4") for c in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -85,21 +88,23 @@ class TokenEncoder:
     def _learn(self, words: set[str]) -> None:
         """Encode unknown words, many in a row; the bytes that each token spells
         tell where a word's ids end."""
-        new = words.difference(self._known)
-        if len(self._known) + len(new) > REMEMBERED_WORDS:
-            self._known.clear()
-            new = words
-        plain = [w for w in new if _NO_SPACE(w)]
-        odd = [w for w in new if not _NO_SPACE(w)]
-        spelt = [w[:-1] if w.endswith(" ") else " " + w for w in odd]
-        self._known.update((w, i.tobytes()) for w, i in zip(odd, self._ids(spelt)))
-        for at in range(0, len(plain), WORDS_AT_ONCE):
-            part = plain[at : at + WORDS_AT_ONCE]
-            (ids,) = self._ids([" " + " ".join(part)])
-            word_ends = np.cumsum([len(w.encode()) + 1 for w in part])
+        new = list(words.difference(self._known))
+        if self._known_chars + sum(map(len, new)) > REMEMBERED_CHARS:
+            self._forget()
+            new = list(words.difference(self._known))
+        self._known_chars += sum(map(len, new))
+        # A comma or full stop after a letter or digit has ids of its own.
+        ended = {w for w in new if w[-1] in ",." and w[-2:-1].isalnum()}
+        new = list({w[:-1] if w in ended else w for w in new}.difference(self._known))
+        for at in range(0, len(new), WORDS_AT_ONCE):
+            part = new[at : at + WORDS_AT_ONCE]
+            spelt = [w if w[0] == "\n" else " " + w for w in part]
+            (ids,) = self._ids(["".join(spelt)])
+            word_ends = np.cumsum([len(w.encode()) for w in spelt])
             ends = (np.searchsorted(np.cumsum(self._lengths[ids]), word_ends) + 1).tolist()
             raw = ids.tobytes()
             self._known.update((w, raw[4 * a : 4 * b]) for w, a, b in zip(part, [0, *ends], ends))
+        self._known.update((w, self._known[w[:-1]] + self._marks[w[-1]]) for w in ended)
 
     def sentence_ends(self) -> np.ndarray:
         """For each id, whether its token ends a sentence or a line."""

@@ -35,7 +35,7 @@ def rows():
 def docs(spark, rows):
     """Documents with further columns named like those the operators use."""
     frame = spark.createDataFrame(rows, "doc_id long, text string, source string")
-    return frame.withColumns({"keep_id": F.lit(0), "body": F.lit("b"), "mix": F.lit(1), "fingerprint": F.lit("f"), "unit": F.lit(2)})
+    return frame.withColumns({"keep_id": F.lit(0), "body": F.lit("b"), "mix": F.lit(1), "fingerprint": F.lit("f"), "unit": F.lit(2), "_s": F.lit(3), "_b": F.lit(4), "code": F.lit(5), "row": F.lit(6)})
 
 
 def test_word_counts(docs, rows):
@@ -155,7 +155,6 @@ def encoded(rows):
     from tokenizers import Tokenizer
 
     whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    whole.encode_special_tokens = True
     return {i: whole.encode(t or "", add_special_tokens=False).ids for i, t, _ in rows}
 
 
