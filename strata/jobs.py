@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.plans import audit, changes, publish, quality, quarantine, reports, snapshots, star
+from strata.plans import audit, backfill, changes, publish, quality, quarantine, reports, snapshots, star
 from strata.plans.model import file_prefix
 from strata.plans.star import StarLayer
 from strata.plans.typed import TypedLayer, typed_columns
@@ -353,3 +353,8 @@ def star_layer_resume(spark: SparkSession, sf_dir: str) -> DataFrame:
 def typed_layer_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish the newest snapshot's typed tables without their dirty rows."""
     return quarantine.typed_layer_quarantine(warehouse(spark, sf_dir, writable=True))
+
+
+def warehouse_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Typed and star tables of every snapshot, published in order."""
+    return backfill.warehouse_backfill(warehouse(spark, sf_dir, writable=True))

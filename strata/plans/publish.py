@@ -1,13 +1,13 @@
 """Write-audit-publish of the raw, typed and star layers.
 
-Each table load builds its candidate rows, checks them, and overwrites the
-target snapshot's partition only when no blocking check fails; a rejected or
-failed load leaves the snapshot's earlier rows untouched.  Every step appends
+Each table load builds its candidate rows, checks them, and switches the
+target snapshot to them only when no blocking check fails; a rejected or
+failed load leaves the snapshot's earlier rows in use and the other tables of
+the run go on.  Every step appends
 events to the ledger (``pending`` before, a final status after), check
 verdicts to the check history and, for published tables, lineage edges.
-Plain Parquet offers no multi-table transaction: a crash mid-write leaves
-the load ``pending`` in the ledger until a resumed run completes it, which
-is what :func:`typed_layer_resume` and :func:`star_layer_resume` are for.
+A run that stops leaves its load ``pending`` in the ledger and the earlier
+rows in use until a resumed run completes it, which is what :func:`typed_layer_resume` and :func:`star_layer_resume` are for.
 One writer per table is assumed.
 
 The driver only sees verdict rows, counts and snapshot ids; all table data
@@ -41,7 +41,7 @@ from strata.plans.model import (
 )
 from strata.plans.snapshots import latest_good_snapshot
 from strata.plans.star import StarLayer
-from strata.plans.typed import TypedLayer, typed_columns
+from strata.plans.typed import PublishedTyped, TypedLayer, typed_columns
 from strata.plans.warehouse import CHECKS_SCHEMA, EVENTS_SCHEMA, MANIFEST_SCHEMA, Warehouse
 from strata.sources.landing import file_fingerprint, read_records
 from strata.sources.writes import insert_if_absent, replace_files, replace_snapshot, upsert_by_key
@@ -78,6 +78,10 @@ class Ledger:
         )
         return self
 
+    def failure(self, target: str, error: Exception) -> None:
+        """Record why a load failed."""
+        self.event(target, "failed", 0, f"{type(error).__name__}: {error}"[:2000]).flush()
+
     def flush(self) -> None:
         if not self._buffer:
             return
@@ -135,8 +139,9 @@ def _outcomes(wh: Warehouse, rows: list[tuple], schema: str = OUTCOME_SCHEMA) ->
 def _load_typed_table(wh: Warehouse, typed: TypedLayer, name: str, ledger: Ledger) -> tuple[str, int]:
     """Check one typed table and publish it on a pass."""
     ledger.event(name, "pending").flush()
-    candidate = typed[name].persist(StorageLevel.MEMORY_AND_DISK)
+    candidate = None
     try:
+        candidate = typed[name].persist(StorageLevel.MEMORY_AND_DISK)
         violations = [r for r in quality.contract_failures(typed, name).collect() if r.violations]
         if violations:
             message = "; ".join(f"{r.rule}: {r.violations}" for r in violations)
@@ -151,8 +156,12 @@ def _load_typed_table(wh: Warehouse, typed: TypedLayer, name: str, ledger: Ledge
         out = replace_snapshot(wh.spark, rows, wh.store.path(f"silver/{name}"), typed.target, rows.schema)
         ledger.event(name, "loaded", out["inserted"]).flush()
         return "loaded", out["inserted"]
+    except Exception as error:  # other tables don't wait for this one
+        ledger.failure(name, error)
+        return "failed", 0
     finally:
-        candidate.unpersist()
+        if candidate is not None:
+            candidate.unpersist()
 
 
 def typed_layer_load(
@@ -234,8 +243,9 @@ def default_resume_run(wh: Warehouse, layer: str) -> str:
 
 def _load_star_table(wh: Warehouse, star: StarLayer, name: str, target: str, ledger: Ledger) -> tuple[str, int]:
     ledger.event(name, "pending").flush()
-    candidate = star[name].persist(StorageLevel.MEMORY_AND_DISK)
+    candidate = None
     try:
+        candidate = star[name].persist(StorageLevel.MEMORY_AND_DISK)
         if name == "dim_dates":
             path = wh.store.path("dim_dates")
             stored = wh.store.read("dim_dates") if wh.store.exists("dim_dates") else None
@@ -264,8 +274,12 @@ def _load_star_table(wh: Warehouse, star: StarLayer, name: str, target: str, led
         out = replace_snapshot(wh.spark, rows, wh.store.path(f"gold/{name}"), target, rows.schema)
         ledger.event(name, "loaded", out["inserted"]).flush()
         return "loaded", out["inserted"]
+    except Exception as error:  # other tables don't wait for this one
+        ledger.failure(name, error)
+        return "failed", 0
     finally:
-        candidate.unpersist()
+        if candidate is not None:
+            candidate.unpersist()
 
 
 def default_star_target(wh: Warehouse) -> str:
@@ -281,15 +295,17 @@ def star_layer_load(
     run_id: str | None = None,
     only: list[str] | None = None,
     resume: bool = False,
+    typed: TypedLayer | PublishedTyped | None = None,
 ) -> DataFrame:
     """Build, check and publish the star tables for a snapshot (default: that
-    of the latest successful typed-layer run)."""
+    of the latest successful typed-layer run) from its typed rows, or from
+    those given."""
     target = target or default_star_target(wh)
     run_id = run_id or str(uuid.uuid4())
     ledger = Ledger(wh, run_id, "gold", target)
     if not resume:
         ledger.event(None, "started").flush()
-    typed = TypedLayer(wh, target)
+    typed = typed or TypedLayer(wh, target)
     star = StarLayer(typed)
     rows = []
     for name in only if only is not None else STAR_TABLES:
@@ -374,8 +390,6 @@ def ingest_files(wh: Warehouse, files: list, snapshot_id: str, run_id: str | Non
         for f in names:
             if f not in to_load:
                 results[f] = (f, table, "skipped", 0)
-                ledger.event(f, "skipped", 0, "hash unchanged")
-        ledger.flush()
         if not to_load:
             continue
         for f in to_load:

@@ -21,7 +21,7 @@ from strata.plans.model import TYPED, TYPED_TABLES
 from strata.plans.publish import Ledger, append_lineage, stamped
 from strata.plans.typed import TypedLayer, typed_columns
 from strata.plans.warehouse import Warehouse
-from strata.sources.writes import partition_path, replace_snapshot
+from strata.sources.writes import replace_snapshot
 
 
 def split_by_contract(rows: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
@@ -53,6 +53,28 @@ def split_by_contract(rows: DataFrame, name: str) -> tuple[DataFrame, DataFrame]
     return keys.where(agreed).select("_low.*"), reduce(DataFrame.unionByName, aside)
 
 
+def publish_clean_rows(wh: Warehouse, typed: TypedLayer, name: str, ledger: Ledger) -> tuple[str, int, int]:
+    """Publish the rows of one typed table that keep its contract and store the others.
+
+    Returns its status and how many rows were published and set aside.  A table
+    without a clean row is rejected; a failure is recorded and goes no further."""
+    ledger.event(name, "pending").flush()
+    try:
+        rows = typed[name].select(*typed_columns(name)).persist(StorageLevel.MEMORY_AND_DISK)
+        kept, aside = (stamped(part, ledger.run_id) for part in split_by_contract(rows, name))
+        # Dirty rows first: a run stopped in between has lost none of them.
+        n_aside = replace_snapshot(wh.spark, aside, wh.store.path(f"quarantine/{name}"), typed.target, aside.schema)["inserted"]
+        found = not kept.isEmpty()
+        n = replace_snapshot(wh.spark, kept, wh.store.path(f"silver/{name}"), typed.target, kept.schema)["inserted"] if found else 0
+        rows.unpersist()
+    except Exception as error:
+        ledger.failure(name, error)
+        return "failed", 0, 0
+    status = "loaded" if found else "dq_rejected"
+    ledger.event(name, status, n, None if found else "table is empty").flush()
+    return status, n, n_aside
+
+
 def typed_layer_quarantine(wh: Warehouse, target: str | None = None, run_id: str | None = None) -> DataFrame:
     """Publish a snapshot's typed tables without the rows that break their contract.
 
@@ -61,27 +83,24 @@ def typed_layer_quarantine(wh: Warehouse, target: str | None = None, run_id: str
     key_2, rows``: how many rows each rule has set aside under each key."""
     target = target or wh.newest_snapshot()
     ledger = Ledger(wh, run_id or str(uuid.uuid4()), "silver", target)
-    ledger.event(None, "started")
+    load_clean_tables(wh, TypedLayer(wh, target), ledger)
+    reports = []
     for name in TYPED_TABLES:
-        ledger.event(name, "pending")
-    ledger.flush()
-    typed = TypedLayer(wh, target)
-    reports, any_aside = [], False
-    for name in TYPED_TABLES:
-        rows = typed[name].select(*typed_columns(name)).persist(StorageLevel.MEMORY_AND_DISK)
-        kept, aside = split_by_contract(rows, name)
-        kept, aside = stamped(kept, ledger.run_id), stamped(aside, ledger.run_id)
-        # Dirty rows first: a run stopped in between has lost none of them.
-        path = wh.store.path(f"quarantine/{name}")
-        any_aside |= replace_snapshot(wh.spark, aside, path, target, aside.schema)["inserted"] > 0
-        out = replace_snapshot(wh.spark, kept, wh.store.path(f"silver/{name}"), target, kept.schema)
-        rows.unpersist()
-        ledger.event(name, "loaded", out["inserted"]).flush()
         keys = [F.col(k).cast("string") for k in TYPED[name].key] + [F.lit(None).cast("string")]
-        stored = wh.spark.read.schema(aside.drop("_snapshot_id").schema).parquet(partition_path(path, "_snapshot_id", target))
+        stored = wh.store.read(f"quarantine/{name}").where(F.col("_snapshot_id") == target)
         reports.append(
             stored.select(F.lit(name).alias("table_name"), F.explode("_rules").alias("rule"), keys[0].alias("key_1"), keys[1].alias("key_2"))
         )
-    append_lineage(wh, ledger.run_id, TYPED_TABLES)
-    ledger.event(None, "success_with_warnings" if any_aside else "success").flush()
     return reduce(DataFrame.unionByName, reports).groupBy("table_name", "rule", "key_1", "key_2").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def load_clean_tables(wh: Warehouse, typed: TypedLayer, ledger: Ledger) -> list[tuple[str, str, int]]:
+    """One whole run: publish every typed table's clean rows, one table's failure
+    not stopping the others.  Returns each table's status and published rows."""
+    ledger.event(None, "started").flush()
+    outcomes = {name: publish_clean_rows(wh, typed, name, ledger) for name in TYPED_TABLES}
+    append_lineage(wh, ledger.run_id, [name for name, out in outcomes.items() if out[0] == "loaded"])
+    states = {status for status, *_ in outcomes.values()}
+    warned = "dq_rejected" in states or any(aside for *_, aside in outcomes.values())
+    ledger.event(None, "failed" if "failed" in states else "success_with_warnings" if warned else "success").flush()
+    return [(name, status, n) for name, (status, n, _) in outcomes.items()]

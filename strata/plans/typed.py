@@ -88,6 +88,21 @@ class TypedLayer:
         return self.wh.effective(self.target, TYPED_SOURCES[name])[name]
 
 
+class PublishedTyped(TypedLayer):
+    """The typed rows that were published for a snapshot, read where they are stored.
+
+    A table that was never published has no rows."""
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._tables:
+            if self.wh.store.exists(f"silver/{name}"):
+                stored = self.wh.store.read(f"silver/{name}")
+            else:
+                stored = typed_table(self.wh, name, self.target).where(F.lit(False))
+            self._tables[name] = stored.where(F.col("_snapshot_id") == F.lit(self.target)).select(*typed_columns(name))
+        return self._tables[name]
+
+
 # ----------------------------------------------------------------- reference SQL
 # DuckDB statements stating each typed table for the newest snapshot.
 

@@ -1,7 +1,7 @@
 """Reading and writing the warehouse's Parquet tables.
 
 A table is either a Parquet file ``<dir>/<name>.parquet`` or a folder
-``<dir>/<name>`` partitioned by ``_snapshot_id``.  A :class:`TableStore`
+``<dir>/<name>`` with one version or partition per ``_snapshot_id``.  A :class:`TableStore`
 reads a table from every folder it knows (landed inputs first, then its own
 writable root) and unions what it finds, so appended history and published
 versions are read together with the inputs they extend.  Snapshot ids are
@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.sources.versions import read_versions
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, asked of the cluster's file system.
@@ -27,6 +29,8 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def _read(spark: SparkSession, path: str, schema: T.StructType | None) -> DataFrame | None:
     if not path_exists(spark, path):
         return None
+    if (versions := read_versions(spark, path, schema)) is not None:
+        return versions
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.parquet(path)
 

@@ -1,8 +1,7 @@
 """Writes to snapshot-partitioned Parquet tables.
 
 Plain Parquet has no transactions, so each write is shaped to be safe to
-repeat: replacing a snapshot overwrites exactly that snapshot's partition
-folder, appends only add rows whose key is not yet present, and upserts
+repeat: replacing a snapshot writes a new version and switches to it, appends only add rows whose key is not yet present, and upserts
 rewrite the (small) keyed table whole.
 """
 
@@ -15,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.sources.tables import _read
+from strata.sources.versions import SNAPSHOT, switch_version, write_version
 
 
 def partition_path(table_path: str, column: str, value: str) -> str:
@@ -22,31 +22,20 @@ def partition_path(table_path: str, column: str, value: str) -> str:
 
 
 def replace_snapshot(
-    spark: SparkSession,
-    rows: DataFrame,
-    table_path: str,
-    snapshot_id: str,
-    schema: T.StructType,
-    column: str = "_snapshot_id",
+    spark: SparkSession, rows: DataFrame, table_path: str, snapshot_id: str, schema: T.StructType
 ) -> dict[str, int]:
     """Replace one snapshot's rows of a table and leave other snapshots alone.
 
-    ``rows`` must not be computed from the partition it replaces.  Writing
-    the same rows again changes nothing; writing no rows leaves the snapshot
-    empty.  Returns ``inserted``, ``deleted`` and ``net`` row counts: the
-    deleted count is read before the write, the inserted count is observed
-    during it (no second pass over ``rows``)."""
-    target = partition_path(table_path, column, snapshot_id)
-    body = T.StructType([f for f in schema.fields if f.name != column])
-    old = _read(spark, target, body)
-    deleted = old.count() if old is not None else 0
+    Readers see the earlier rows until all new ones are stored; if the write
+    fails they keep them.  Writing the same rows again changes nothing; writing
+    no rows leaves the snapshot empty.  Returns ``inserted``, ``deleted`` and
+    ``net`` row counts; the inserted ones are counted during the write."""
+    old = _read(spark, table_path, schema)
+    deleted = old.where(F.col(SNAPSHOT) == F.lit(snapshot_id)).count() if old is not None else 0
     obs = Observation("replace_snapshot")
-    (
-        rows.select(*[F.col(f.name).cast(f.dataType) for f in body.fields])
-        .observe(obs, F.count(F.lit(1)).alias("n"))
-        .write.mode("overwrite")
-        .parquet(target)
-    )
+    typed = rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields if f.name != SNAPSHOT])
+    version = write_version(typed.observe(obs, F.count(F.lit(1)).alias("n")), table_path, snapshot_id)
+    switch_version(spark, table_path, snapshot_id, version)
     inserted = int(obs.get.get("n", 0) or 0)
     return {"inserted": inserted, "deleted": deleted, "net": inserted - deleted}
 

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.plans.audit import load_ledger_state
+from strata.plans.model import RAW_COLUMNS
 from strata.plans.publish import ingest_files
 from strata.plans.warehouse import Warehouse
 
@@ -61,10 +62,11 @@ def start_landing_stream(
             mine = [r for r in rows if r.snapshot_id == sid]
             state = load_ledger_state(wh.events().where(F.col("run_id") == run_id)).collect()
             if any(r.target is None and r.status != "started" for r in state):
-                # Replayed batch whose run finished: report what it did.
-                for r in state:
-                    if r.target is not None:
-                        outcomes.append((sid, r.target, r.status, r.rows_inserted or 0, batch_id))
+                # Replayed batch whose run finished: report what it did.  The ledger
+                # has no load of a file whose content was known already.
+                done = {r.target: (r.status, r.rows_inserted or 0) for r in state}
+                names = [r.filename for r in mine if r.filename.split("_dataset_")[0] in RAW_COLUMNS and "_dataset_" in r.filename]
+                outcomes += [(sid, name, *done.get(name, ("skipped", 0)), batch_id) for name in names]
                 continue
             for filename, _, status, n in ingest_files(wh, mine, sid, run_id):
                 outcomes.append((sid, filename, status, n, batch_id))

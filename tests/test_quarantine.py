@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 
 from strata.plans import quality
+from strata.plans.backfill import warehouse_backfill
 from strata.plans.model import RAW_COLUMNS, RAW_TABLES, raw_schema
 from strata.plans.quarantine import typed_layer_quarantine
 from strata.plans.reports import delivery_lanes
@@ -62,12 +63,32 @@ def test_every_row_is_published_or_set_aside(spark, landed, tmp_path):
         ("customers", "key_conflict", "c3", None): 2,
         ("sellers", "width_seller_state", "s2", None): 1,
     }
-    items = spark.read.parquet(f"{tmp_path}/silver/order_items")
+    items = wh.store.read("silver/order_items")
     assert Counter((r.order_id, r.order_item_id) for r in items.collect()) == {("o1", 1): 1, ("o1", 2): 1, ("o2", 1): 1, ("o2", 4): 1}
-    aside = spark.read.parquet(f"{tmp_path}/quarantine/order_items").where("order_item_id = 3").collect()
+    aside = wh.store.read("quarantine/order_items").where("order_item_id = 3").collect()
     assert [sorted(r._rules) for r in aside] == [["not_null_freight_value", "not_null_price"]]
     again = {tuple(r)[:4]: r.rows for r in typed_layer_quarantine(wh).collect()}
-    assert again == found and spark.read.parquet(f"{tmp_path}/silver/order_items").count() == 4
+    assert again == found and wh.store.read("silver/order_items").count() == 4
+
+
+def test_backfill_builds_star_tables_from_published_rows(spark, landed, tmp_path):
+    wh = Warehouse(spark, landed, str(tmp_path))
+    # An earlier snapshot, as of which only orders were ever loaded.
+    early = [("00000000000000bb", "orders_dataset_0.csv", "h", 1, 2, None, NOW - dt.timedelta(days=9))]
+    spark.createDataFrame(early, MANIFEST_SCHEMA).write.parquet(wh.store.path("file_manifest"))
+    want = {
+        "orders": 2, "order_items": 4, "customers": 2, "products": 0, "sellers": 1, "order_reviews": 0, "order_payments": 0, "geolocation": 2,
+        "dim_dates": 1, "dim_customers": 2, "dim_products": 0, "dim_sellers": 1, "fact_order_items": 4,
+    }
+    for new_dates in (1, 0):
+        found = {r.table_name: r for r in warehouse_backfill(wh).collect()}
+        assert {t: r.rows_inserted for t, r in found.items()} == {**want, "dim_dates": new_dates}
+        assert {r.snapshot_id for r in found.values()} == {SNAPSHOT}
+        assert all(r.status == ("loaded" if want[t] else "dq_rejected") for t, r in found.items())
+    fact = wh.store.read("gold/fact_order_items").collect()
+    assert Counter((r.order_id, r.order_item_id) for r in fact) == {("o1", 1): 1, ("o1", 2): 1, ("o2", 1): 1, ("o2", 4): 1}
+    missing = wh.events().where("snapshot_id = '00000000000000bb' AND status = 'failed'").collect()
+    assert len(missing) == 2 and "customers" in missing[0].message
 
 
 def test_star_amount_and_ledger_rules_are_counted(spark, landed, tmp_path):
