@@ -180,9 +180,11 @@ def jaccard_duplicates(
     sets = stored(sets, "shingle-sets")
 
     # Parts that no other set shares are dropped while they are still bare keys.
-    parts = marked.join(sets.select("node"), "node", "left_semi").select("node", "n_shingles", F.explode("keys").alias("tile"))
+    # The joins with all documents are sort-merge joins at every size: their other
+    # side grows with the documents, so it is never broadcast.
+    parts = marked.join(sets.select("node").hint("merge"), "node", "left_semi").select("node", "n_shingles", F.explode("keys").alias("tile"))
     shared = stored(parts.groupBy("tile").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1").select("tile"), "shared-parts")
-    members = stored(parts.join(shared, "tile"), "tile-members")
+    members = stored(parts.join(shared.hint("merge"), "tile"), "tile-members")
     # Parts shared by the very same sets would repeat the work of one tile.
     tiles = members.groupBy("tile").agg(F.count(F.lit(1)).alias("sets"), F.bit_xor(F.xxhash64("node")).alias("x"), F.sum(F.col("node").cast("decimal(38,0)")).alias("s"))
     tiles = stored(tiles.groupBy("sets", "x", "s").agg(F.min("tile").alias("tile")).select("tile"), "tiles")
@@ -191,7 +193,7 @@ def jaccard_duplicates(
 
     wanted = marked.join(possible, "node").select("node", "component", "text_key", F.col("doc_id").alias("own_id"))
     wanted = stored(wanted, "possible-texts")
-    again = texts.join(wanted, (texts["text_key"] == wanted["text_key"]) & F.col("doc_id").eqNullSafe(F.col("own_id")))
+    again = texts.join(wanted.hint("merge"), (texts["text_key"] == wanted["text_key"]) & F.col("doc_id").eqNullSafe(F.col("own_id")))
     again = again.groupBy("component", "node").agg(F.first("body").alias("body"))
 
     def arrays(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
