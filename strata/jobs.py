@@ -18,11 +18,14 @@ checkpoint folder and leave the landed inputs untouched.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.operators import fingerprint
 from strata.plans import audit, backfill, changes, publish, quality, quarantine, reports, snapshots, star
-from strata.plans.model import file_prefix
+from strata.plans.model import RAW_COLUMNS, RAW_TABLES, file_prefix
 from strata.plans.star import StarLayer
 from strata.plans.typed import TypedLayer, typed_columns
 from strata.plans.warehouse import EVENTS_SCHEMA, Warehouse
@@ -358,3 +361,22 @@ def typed_layer_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
 def warehouse_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Typed and star tables of every snapshot, published in order."""
     return backfill.warehouse_backfill(warehouse(spark, sf_dir, writable=True))
+
+
+def items_with_product_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every sold item with its product's attributes as of the purchase."""
+    wh, typed = warehouse(spark, sf_dir), _typed(spark, sf_dir)
+    history = changes.product_history(wh.raw("products"), wh.manifest())
+    return changes.items_with_product_history(typed["order_items"], typed["orders"], history)
+
+
+def table_fingerprint(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fingerprint of every raw table's rows in each snapshot."""
+    wh = warehouse(spark, sf_dir)
+    found = [
+        fingerprint.table_fingerprint(wh.raw(t), RAW_COLUMNS[t], "_snapshot_id").select(
+            F.lit(t).alias("table_name"), F.col("_snapshot_id").alias("snapshot_id"), "rows", "fingerprint"
+        )
+        for t in RAW_TABLES
+    ]
+    return reduce(DataFrame.unionByName, found)

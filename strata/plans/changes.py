@@ -147,3 +147,24 @@ def product_history(raw_products: DataFrame, manifest: DataFrame) -> DataFrame:
         .agg(F.min(F.struct("turn", "cutoff")).alias("first"), F.max(F.struct("turn", "next_cutoff")).alias("last"))
         .select("product_id", "row.*", F.col("first.cutoff").alias("valid_from"), F.col("last.next_cutoff").alias("valid_to"))
     )
+
+
+def items_with_product_history(items: DataFrame, orders: DataFrame, history: DataFrame) -> DataFrame:
+    """Sold items with the product attributes that were valid at purchase.
+
+    ``history`` holds validity periods as :func:`product_history` gives them.  A
+    product has at most one period a snapshot, so its periods travel as one
+    short array: each item meets one row, not every period.  A purchase before
+    the first period takes that one and is marked ``assumed``; one without a
+    time, in a gap or after the last period has no attributes."""
+    attributes = [c for c in history.columns if c not in ("product_id", "valid_from", "valid_to")]
+    periods = history.groupBy("product_id").agg(F.sort_array(F.collect_list(F.struct("valid_from", "valid_to", *attributes))).alias("periods"))
+    sold = items.select("order_id", "order_item_id", "product_id", "price").join(orders.select("order_id", "order_purchase_ts"), "order_id")
+    at, first = F.col("order_purchase_ts"), F.get("periods", F.lit(0))
+    holding = F.filter("periods", lambda p: (p["valid_from"] <= at) & (p["valid_to"].isNull() | (at < p["valid_to"])))
+    assumed = F.coalesce(at < first["valid_from"], F.lit(False))
+    found = sold.join(periods, "product_id", "left").withColumns({"assumed": assumed, "period": F.when(assumed, first).otherwise(F.get(holding, F.lit(0)))})
+    return found.select(
+        "order_id", "order_item_id", "product_id", "order_purchase_ts", "price",
+        *[F.col(f"period.{c}").alias(c) for c in attributes], F.col("period.valid_from").alias("valid_from"), "assumed",
+    )
