@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators import fingerprint
-from strata.plans import audit, backfill, changes, publish, quality, quarantine, reports, snapshots, star
+from strata.plans import audit, backfill, changes, publish, quality, quarantine, redelivery, reports, snapshots, star
 from strata.plans.model import RAW_COLUMNS, RAW_TABLES, file_prefix
 from strata.plans.star import StarLayer
 from strata.plans.typed import TypedLayer, typed_columns
@@ -363,6 +363,12 @@ def warehouse_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
     return backfill.warehouse_backfill(warehouse(spark, sf_dir, writable=True))
 
 
+def landing_redelivery(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What became of each delivery of a landed file, starting from an empty warehouse."""
+    wh = Warehouse(spark, [], fresh_dir(spark, "warehouse"))
+    return redelivery.land_deliveries(wh, spark.read.parquet(f"{sf_dir}/landed_files.parquet"))
+
+
 def items_with_product_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every sold item with its product's attributes as of the purchase."""
     wh, typed = warehouse(spark, sf_dir), _typed(spark, sf_dir)
