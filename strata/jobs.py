@@ -30,6 +30,7 @@ from strata.plans.star import StarLayer
 from strata.plans.typed import TypedLayer, typed_columns
 from strata.plans.warehouse import EVENTS_SCHEMA, Warehouse
 from strata.session import fresh_dir
+from strata.streaming import stalls
 
 
 def warehouse(spark: SparkSession, sf_dir: str, writable: bool = False) -> Warehouse:
@@ -369,6 +370,13 @@ def landing_redelivery(spark: SparkSession, sf_dir: str) -> DataFrame:
     return redelivery.land_deliveries(wh, spark.read.parquet(f"{sf_dir}/landed_files.parquet"))
 
 
+def stalled_run_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every time that an unfinished run fell silent for over six hours."""
+    wh, work = warehouse(spark, sf_dir), fresh_dir(spark, "stalls")
+    events = f"{sf_dir}/load_events.parquet*"  # as a pattern it may name a single file too
+    return stalls.watch_stalled_runs(wh.spark, events, f"{work}/alerts", f"{work}/checkpoint")
+
+
 def items_with_product_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every sold item with its product's attributes as of the purchase."""
     wh, typed = warehouse(spark, sf_dir), _typed(spark, sf_dir)
