@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators import fingerprint
-from strata.plans import audit, backfill, changes, publish, quality, quarantine, redelivery, reports, snapshots, star
+from strata.plans import audit, backfill, changes, distincts, publish, quality, quarantine, redelivery, reports, snapshots, star
 from strata.plans.model import RAW_COLUMNS, RAW_TABLES, file_prefix
 from strata.plans.star import StarLayer
 from strata.plans.typed import TypedLayer, typed_columns
@@ -377,6 +377,12 @@ def stalled_run_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return stalls.watch_stalled_runs(wh.spark, events, f"{work}/alerts", f"{work}/checkpoint")
 
 
+def distinct_over_snapshots(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Estimated distinct values of every raw column over every range of snapshots."""
+    wh = warehouse(spark, sf_dir, writable=True)
+    return distincts.distinct_over_snapshots(distincts.summarise_new_snapshots(wh), wh.manifest())
+
+
 def items_with_product_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every sold item with its product's attributes as of the purchase."""
     wh, typed = warehouse(spark, sf_dir), _typed(spark, sf_dir)
