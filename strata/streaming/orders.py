@@ -30,6 +30,9 @@ STATE_COLUMNS = [
 _ORDER = ["_inserted_at", "_source_file", "order_status", "order_approved_at"]
 _REST = ["customer_id", "order_delivered_customer_date", "_snapshot_id"]
 
+#: Size of the landed files that one batch of the stream takes together.
+BATCH_BYTES = 1 << 30
+
 
 def _newest(df: DataFrame) -> DataFrame:
     row = F.struct(*[F.col(c) for c in _ORDER + _REST])
@@ -51,15 +54,15 @@ def start_order_state_stream(
     schema: T.StructType,
     sink_dir: str,
     checkpoint_dir: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ):
     """Start the stream over Parquet files landing in ``source_dir``; returns
-    the running query (stop it, or use ``availableNow`` semantics)."""
-    stream = (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source_dir)
-    )
+    the running query (stop it, or use ``availableNow`` semantics).
+
+    Every batch opens and commits the whole state, so batches are bounded by
+    their size, not by the number of files, unless ``files_per_batch`` is given."""
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
+    stream = spark.readStream.schema(schema).option(*limit).parquet(source_dir)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("_batch", F.lit(batch_id)).write.mode("overwrite").parquet(
