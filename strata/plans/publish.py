@@ -17,7 +17,6 @@ moves between executors and storage.
 from __future__ import annotations
 
 import uuid
-from functools import reduce
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
@@ -25,7 +24,6 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from strata.operators.profile import surplus_rows
 from strata.plans import quality
 from strata.plans.audit import lineage_edges, load_ledger_state, quality_history_latest
 from strata.plans.model import (
@@ -44,6 +42,7 @@ from strata.plans.star import StarLayer
 from strata.plans.typed import PublishedTyped, TypedLayer, typed_columns
 from strata.plans.warehouse import CHECKS_SCHEMA, EVENTS_SCHEMA, MANIFEST_SCHEMA, Warehouse
 from strata.sources.landing import file_fingerprint, read_records
+from strata.sources.versions import read_versions
 from strata.sources.writes import insert_if_absent, replace_files, replace_snapshot, upsert_by_key
 
 OUTCOME_SCHEMA = "table_name string, status string, rows_inserted bigint"
@@ -86,7 +85,7 @@ class Ledger:
         if not self._buffer:
             return
         spark = self.wh.spark
-        spark.createDataFrame(self._buffer, EVENTS_SCHEMA).write.mode("append").parquet(
+        spark.createDataFrame(spark.sparkContext.parallelize(self._buffer, 1), EVENTS_SCHEMA).write.mode("append").parquet(
             self.wh.store.path("load_events")
         )
         self._buffer = []
@@ -255,19 +254,14 @@ def _load_star_table(wh: Warehouse, star: StarLayer, name: str, target: str, led
             n = int(obs.get.get("n", 0) or 0)
             ledger.event(name, "loaded", n).flush()
             return "loaded", n
-        key = STAR_KEYS[name]
-        stats = candidate.agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count_if(reduce(lambda a, b: a | b, [F.col(k).isNull() for k in key])).alias("null_keys"),
-            surplus_rows(key).alias("dupes"),
-        ).collect()[0]
-        if stats["null_keys"] or stats["dupes"]:
-            ledger.event(
-                name, "failed", 0, f"key violated: {stats['null_keys']} null, {stats['dupes']} repeated"
-            ).flush()
+        counts = quality.star_key_counts(candidate, name)
+        found = counts.collect()
+        nulls, repeated = found[0]["_null_keys"], found[0]["_rows"] - found[0]["_keys"]
+        if nulls or repeated:
+            ledger.event(name, "failed", 0, f"key violated: {nulls} null, {repeated} repeated").flush()
             return "failed", 0
-        store_checks(wh, ledger.run_id, quality.star_table_checks(star, name))
-        if stats["rows"] == 0:
+        store_checks(wh, ledger.run_id, quality.star_table_checks(wh.spark.createDataFrame(found, counts.schema), name))
+        if found[0]["_rows"] == 0:
             ledger.event(name, "dq_rejected", 0, "table is empty").flush()
             return "dq_rejected", 0
         rows = stamped(candidate.withColumn("_snapshot_id", F.lit(target)), ledger.run_id)
@@ -282,6 +276,11 @@ def _load_star_table(wh: Warehouse, star: StarLayer, name: str, target: str, led
             candidate.unpersist()
 
 
+def _published_star(wh: Warehouse, name: str, target: str) -> DataFrame:
+    """A star table's rows as stored for a snapshot, so that checks needn't build them again."""
+    return read_versions(wh.spark, wh.store.path(f"gold/{name}")).where(F.col("_snapshot_id") == target)
+
+
 def default_star_target(wh: Warehouse) -> str:
     rows = latest_good_snapshot(wh.events()).collect()
     if not rows:
@@ -312,7 +311,9 @@ def star_layer_load(
         status, inserted = _load_star_table(wh, star, name, target, ledger)
         rows.append((name, status, inserted))
     if any(r[0] == "fact_order_items" and r[1] == "loaded" for r in rows):
-        store_checks(wh, run_id, quality.star_cross_checks(typed, star))
+        loaded = [name for name, status, _ in rows if status == "loaded" and name in STAR_KEYS]
+        built = {name: star[name] for name in STAR_TABLES} | {name: _published_star(wh, name, target) for name in loaded}
+        store_checks(wh, run_id, quality.star_cross_checks(typed, built))
     if any(r[1] == "loaded" for r in rows):
         append_lineage(wh, run_id, [r[0] for r in rows if r[1] == "loaded"])
     ledger.event(None, _run_status(wh, run_id)).flush()

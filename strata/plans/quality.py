@@ -35,7 +35,7 @@ from strata.plans.model import (
 from strata.plans.snapshots import with_table
 from strata.plans.typed import RAW_PREFIX
 from strata.plans.warehouse import Warehouse
-from strata.session import fresh_dir
+from strata.sources.writes import written
 
 RESULT_COLUMNS = ["table_name", "check_name", "passed", "severity", "details"]
 
@@ -62,12 +62,6 @@ def _ratio(num: Column, den: Column) -> Column:
     return F.when(den == 0, F.lit(0.0)).otherwise(num.cast("double") / den.cast("double"))
 
 
-def _written(df: DataFrame, label: str) -> DataFrame:
-    path = fresh_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 # --------------------------------------------------------------------------- contracts
 
 
@@ -486,8 +480,17 @@ def typed_layer_checks(wh: Warehouse, typed) -> DataFrame:
     return _union(frames).select(*RESULT_COLUMNS)
 
 
-def star_table_checks(star, name: str) -> DataFrame:
-    return _key_checks(star[name], name, STAR_KEYS[name])
+def star_key_counts(rows: DataFrame, name: str) -> DataFrame:
+    """One row: a star table's rows, distinct keys (``_keys``), NULLs per key
+    column and rows with any NULL in the key (``_null_keys``)."""
+    key = STAR_KEYS[name]
+    any_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in key])
+    return rows.agg(*_key_aggs(key), F.count_if(any_null).alias("_null_keys"))
+
+
+def star_table_checks(counts: DataFrame, name: str) -> DataFrame:
+    """Key checks of a star table from its :func:`star_key_counts`."""
+    return _results(counts, _key_entries(name, STAR_KEYS[name]))
 
 
 def star_cross_checks(typed, star) -> DataFrame:
@@ -572,8 +575,8 @@ def star_layer_checks(typed, star) -> DataFrame:
     Every star table is read by several checks, so each is built once and
     written to the shared folder first."""
     names = dict.fromkeys([*STAR_KEYS, *(dim for _, dim, _ in STAR_REFERENCES)])
-    star = {name: _written(star[name], name) for name in names}
-    frames = [star_table_checks(star, n) for n in STAR_KEYS]
+    star = {name: written(star[name], name) for name in names}
+    frames = [star_table_checks(star_key_counts(star[n], n), n) for n in STAR_KEYS]
     frames.append(star_cross_checks(typed, star))
     return _union(frames).select(*RESULT_COLUMNS)
 

@@ -1,11 +1,11 @@
 """Publishing typed tables whose rows are partly dirty.
 
 Instead of refusing a whole table, rows that break its contract are set aside,
-whole and with the rules they break, and the rest is published.  Rows with
-equal keys are settled by one aggregate per key that keeps the smallest and the
-greatest row: if these are equal, all are, and one stays; otherwise no row of
-the key can be trusted.  A key with very many copies is combined before the
-shuffle and never gathered.
+whole and with the rules they break, and the rest is published.  Counting the
+keys finds those that repeat; only their rows are compared, by one aggregate per
+key that keeps the smallest and the greatest row: if these are equal, all are,
+and one stays; otherwise no row of the key can be trusted.  A key with very many
+copies is combined before the shuffle and never gathered.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from strata.plans.model import TYPED, TYPED_TABLES
 from strata.plans.publish import Ledger, append_lineage, stamped
 from strata.plans.typed import TypedLayer, typed_columns
 from strata.plans.warehouse import Warehouse
-from strata.sources.writes import replace_snapshot
+from strata.sources.writes import replace_snapshot, written
 
 
 def split_by_contract(rows: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
@@ -38,19 +38,23 @@ def split_by_contract(rows: DataFrame, name: str) -> tuple[DataFrame, DataFrame]
             *[F.when(F.length(c) > n, f"width_{c}") for c, n in spec.widths.items()],
         )
     )
-    judged = rows.withColumn("_rules", broken)
+    judged, key = rows.withColumn("_rules", broken), list(spec.key)
     clean = judged.where(F.size("_rules") == 0).drop("_rules")
+    # Stored results tell Spark their size, so it can send a few keys to where the rows are.
+    repeated = written(clean.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select(*key), "repeated-keys")
     row = F.struct(*rows.columns)
-    keys = clean.groupBy(*spec.key).agg(F.min(row).alias("_low"), F.max(row).alias("_high"), F.count(F.lit(1)).alias("_n"))
-    agreed = F.col("_low") == F.col("_high")
-    copies = keys.where(agreed & (F.col("_n") > 1)).select("_low.*", F.explode(F.sequence(F.lit(2), F.col("_n"))).alias("_copy"))
-    conflicts = clean.join(keys.where(~agreed).select(*spec.key), list(spec.key), "left_semi")
+    keys = clean.join(repeated, key, "left_semi").groupBy(*key).agg(F.min(row).alias("_low"), F.max(row).alias("_high"), F.count(F.lit(1)).alias("_n"))
+    settled = written(keys.select("_low.*", "_n", (F.col("_low") == F.col("_high")).alias("_agreed")), "settled-keys")
+    agreed = settled.where("_agreed").drop("_agreed")
+    copies = agreed.withColumn("_copy", F.explode(F.sequence(F.lit(2), F.col("_n")))).drop("_copy", "_n")
+    conflicts = clean.join(settled.where("NOT _agreed").select(*key), key, "left_semi").select(*rows.columns)
     aside = [
         judged.where(F.size("_rules") > 0),
-        copies.drop("_copy").withColumn("_rules", F.array(F.lit("duplicate"))),
+        copies.withColumn("_rules", F.array(F.lit("duplicate"))),
         conflicts.withColumn("_rules", F.array(F.lit("key_conflict"))),
     ]
-    return keys.where(agreed).select("_low.*"), reduce(DataFrame.unionByName, aside)
+    kept = clean.join(repeated, key, "left_anti").select(*rows.columns).unionByName(agreed.drop("_n"))
+    return kept, reduce(DataFrame.unionByName, aside)
 
 
 def publish_clean_rows(wh: Warehouse, typed: TypedLayer, name: str, ledger: Ledger) -> tuple[str, int, int]:

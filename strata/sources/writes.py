@@ -13,10 +13,18 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.session import fresh_dir
 from strata.sources.tables import _read
 from strata.sources.versions import SNAPSHOT, switch_version, write_version
 
 
+def written(df: DataFrame, label: str) -> DataFrame:
+    """Rows that are computed once, stored in the shared folder and read from there."""
+    path = fresh_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def partition_path(table_path: str, column: str, value: str) -> str:
     return f"{table_path.rstrip('/')}/{column}={value}"
 

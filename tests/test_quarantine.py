@@ -119,3 +119,18 @@ def test_lanes_measure_distance_only_between_known_places(spark, landed):
     swapped = t["sellers"].replace({"999": "200"}, subset=["seller_zip_code_prefix"]).replace({"s2": "s1", "s1": "s2"}, subset=["seller_id"])
     far = delivery_lanes(t["order_items"], t["orders"], t["customers"], swapped, t["geolocation"]).collect()
     assert len({r.mean_km for r in far}) == 1 and abs(far[0].mean_km - 355) < 5
+
+
+def test_star_tables_are_built_once_for_all_checks(spark, landed, tmp_path, monkeypatch):
+    seen = {}
+    cross_checks = quality.star_cross_checks
+
+    def watched(typed, star):
+        seen.update({name: star[name].inputFiles() for name in ("dim_customers", "dim_sellers", "fact_order_items")})
+        return cross_checks(typed, star)
+
+    monkeypatch.setattr(quality, "star_cross_checks", watched)
+    wh = Warehouse(spark, landed, str(tmp_path))
+    warehouse_backfill(wh)
+    for name, files in seen.items():
+        assert files and all(f"/gold/{name}/" in file for file in files)
