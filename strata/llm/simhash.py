@@ -221,8 +221,10 @@ def drop_near_duplicates(
 
     mark, row = unused_name(docs, "code"), unused_name(docs, "row")
     coded = stored(docs.withColumns({mark: code(whole_text(text_col)), row: F.monotonically_increasing_id()}), "fingerprinted")
-    # Rows are compared by a few numbers; only those that stay are read whole again.
+    # Rows are compared by a few numbers.  Those that go are few as a rule, and leaving
+    # out a short list of rows does not need the texts shuffled.
     slim = coded.select(F.col(id_col).alias("doc_id"), F.col(mark).alias("fingerprint"), F.col(row).alias("at"), F.xxhash64(text_col).alias("text_key"))
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "text_key", "at")
-    first = slim.join(_named_components(slim, max_bits), "fingerprint").groupBy("component").agg(F.min_by("at", order).alias(row))
-    return coded.join(stored(first.select(row), "rows-that-stay"), row, "left_semi").select(*docs.columns)
+    first = slim.join(_named_components(slim, max_bits), "fingerprint").groupBy("component").agg(F.min_by("at", order).alias("at"))
+    gone = slim.select("at").join(first, "at", "left_anti").withColumnRenamed("at", row)
+    return coded.join(stored(gone, "rows-that-go"), row, "left_anti").select(*docs.columns)

@@ -115,6 +115,21 @@ def test_near_copies_match_a_comparison_of_all_pairs(docs, rows):
     assert {r.doc_id for r in simhash.drop_near_duplicates(docs).collect()} == set(group.values())
 
 
+def test_leaving_out_a_few_near_copies_shuffles_no_text(spark):
+    texts = [" ".join(random.Random(i).choices(WORDS, k=20)) for i in range(20_000)]
+    docs = spark.createDataFrame([*enumerate(texts + texts[:5])], "doc_id long, text string")
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "16k")
+    try:
+        left = simhash.drop_near_duplicates(docs)
+        plan = left._jdf.queryExecution().executedPlan().toString()
+        assert "hashpartitioning" not in plan
+        assert sorted(r.doc_id for r in left.select("doc_id").collect()) == list(range(20_000))
+    finally:
+        spark.conf.set(limit, before)
+
+
 @pytest.mark.parametrize("shared_bits", [1, 13])
 def test_linked_fingerprints_form_the_components_of_all_close_pairs(shared_bits):
     rng = np.random.default_rng(3)
