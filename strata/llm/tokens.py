@@ -5,16 +5,23 @@ from __future__ import annotations
 import functools
 import os
 import re
+import string
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-#: Characters of the words that a worker remembers before it starts afresh; each takes some 30 bytes.
-REMEMBERED_CHARS = 5_000_000
+#: Characters of the words that a worker remembers before it starts afresh, each taking some 30 bytes:
+#: of words that came again, and of those met once so far.
+REMEMBERED_CHARS, REMEMBERED_ONCE_CHARS = 3_000_000, 2_000_000
 #: Words encoded at a time, and characters of text taken together.
-WORDS_AT_ONCE, CHARS_AT_ONCE = 10_000, 1_000_000
+WORDS_AT_ONCE, CHARS_AT_ONCE = 10_000, 1_500_000
 #: White space other than blanks and line ends.
 _RARE_SPACE = re.compile("[\t\v\f\r\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
+#: A byte-level BPE writes each byte as one letter: printable ones stand for themselves, the others follow from 256 on.
+_BYTE_LETTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if not (33 <= b < 127 or 161 <= b < 173 or b > 173))}
 
 
 def _has_wide_space(text: str) -> bool:
@@ -40,12 +47,17 @@ class TokenEncoder:
 
     def __init__(self, spec: str) -> None:
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self._tokenizer = Tokenizer.from_str(spec)
         special = [re.escape(t.content) for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._has_special = re.compile("|".join(special) or "(?!)").search
         self._forget()
-        self._marks = {mark: self._ids([mark])[0].tobytes() for mark in ",."}
+        self._once, self._once_chars = {}, 0
+        self._merge = self._tokenizer.model.tokenize
+        # Whether letters, with the blank before them, and the marks after them are merged apart from all else.
+        before = self._tokenizer.pre_tokenizer
+        self._letters_apart = self._tokenizer.normalizer is None and isinstance(before, ByteLevel) and before.use_regex and not before.add_prefix_space
         # A byte-level token is written with one letter for each of its bytes.
         self._lengths = np.zeros(self._tokenizer.get_vocab_size(), dtype=np.int64)
         for token, i in self._tokenizer.get_vocab().items():
@@ -69,42 +81,74 @@ class TokenEncoder:
                 held, size = [], 0
         yield from self._encode(held)
 
-    def _encode(self, texts: list[str]) -> list[np.ndarray]:
-        split: list[list[str] | None] = []
-        for text in texts:
-            text = "\n" + text  # the first word follows a line end too, whose id is dropped below
-            if _has_wide_space(text) or self._has_special(text):
-                split.append(None)
-            else:
-                split.append(text.replace("\n", " \n")[1:].split(" "))
-        self._learn(set().union(*(w for w in split if w)))
-        whole = iter(self._ids([t for t, w in zip(texts, split) if w is None]))
-        known = self._known.__getitem__
-        return [next(whole) if w is None else np.frombuffer(b"".join(map(known, w)), dtype="<u4")[1:] for w in split]
+    def _encode(self, texts: list[str]) -> Iterator[np.ndarray]:
+        # The first word follows a line end too, whose id is dropped below.
+        plain = [not (_has_wide_space("\n" + t) or self._has_special(t)) for t in texts]
+        lines = pa.array([("\n" + t.replace("\n", " \n")) for t, p in zip(texts, plain) if p], pa.string())
+        split = pc.split_pattern(lines, " ")
+        words = split.flatten().dictionary_encode()
+        place, ids = words.indices.to_numpy(), self._words(words.dictionary.to_numpy(zero_copy_only=False).tolist())
+        # Ids of all words in a row: each word's are copied from its place among the distinct ones.
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        begins, size = np.cumsum(sizes) - sizes, sizes[place]
+        ends = np.concatenate(([0], np.cumsum(size)))
+        row = np.frombuffer(b"".join(ids), dtype="<u4")[np.repeat(begins[place] - ends[:-1], size) + np.arange(ends[-1])]
+        cuts = ends[split.offsets.to_numpy()].tolist()
+        spelt = (row[a + 1 : b] for a, b in zip(cuts, cuts[1:]))
+        whole = iter(self._ids([t for t, p in zip(texts, plain) if not p]))
+        return (next(spelt if p else whole) for p in plain)
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(c.ids, dtype="<u4") for c in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, words: set[str]) -> None:
-        """Encode unknown words, many in a row; the bytes that each token spells
-        tell where a word's ids end."""
-        new = list(words.difference(self._known))
-        if self._known_chars + sum(map(len, new)) > REMEMBERED_CHARS:
+    def _words(self, words: list[str]) -> list[bytes]:
+        """Ids of distinct words.  Those met for the first time are remembered
+        apart, as most of them never come again."""
+        found = list(map(self._known.get, words))
+        others = []
+        for i in [i for i, ids in enumerate(found) if ids is None]:
+            word = words[i]
+            if ids := self._once.pop(word, None):
+                self._known[word] = found[i] = ids
+                self._known_chars += len(word)
+                self._once_chars -= len(word)
+                continue
+            self._once_chars += len(word)
+            letters = word.rstrip(string.punctuation)
+            if self._letters_apart and letters.isalpha():
+                self._once[word] = found[i] = self._merged(letters, word[len(letters) :])
+            else:
+                others.append(i)
+        for i, ids in zip(others, self._together([words[i] for i in others])):
+            self._once[words[i]] = found[i] = ids
+        if self._known_chars > REMEMBERED_CHARS:
             self._forget()
-            new = list(words.difference(self._known))
-        self._known_chars += sum(map(len, new))
-        # A comma or full stop after a letter or digit has ids of its own.
-        ended = {w for w in new if w[-1] in ",." and w[-2:-1].isalnum()}
-        new = list({w[:-1] if w in ended else w for w in new}.difference(self._known))
-        for at in range(0, len(new), WORDS_AT_ONCE):
-            part = new[at : at + WORDS_AT_ONCE]
+        if self._once_chars > REMEMBERED_ONCE_CHARS:
+            self._once, self._once_chars = {}, 0
+        return found
+
+    def _merged(self, letters: str, marks: str) -> bytes:
+        """Ids of a blank, letters and the ASCII marks that follow them."""
+        if not letters.isascii():
+            letters = letters.encode().decode("latin-1").translate(_BYTE_LETTERS)
+        found = self._merge("\u0120" + letters)
+        if marks:
+            found += self._merge(marks)
+        return array("I", [token.id for token in found]).tobytes()
+
+    def _together(self, words: list[str]) -> list[bytes]:
+        """Ids of words encoded many in a row; the bytes that each token spells
+        tell where a word's ids end."""
+        found = []
+        for at in range(0, len(words), WORDS_AT_ONCE):
+            part = words[at : at + WORDS_AT_ONCE]
             spelt = [w if w[0] == "\n" else " " + w for w in part]
             (ids,) = self._ids(["".join(spelt)])
             word_ends = np.cumsum([len(w.encode()) for w in spelt])
             ends = (np.searchsorted(np.cumsum(self._lengths[ids]), word_ends) + 1).tolist()
             raw = ids.tobytes()
-            self._known.update((w, raw[4 * a : 4 * b]) for w, a, b in zip(part, [0, *ends], ends))
-        self._known.update((w, self._known[w[:-1]] + self._marks[w[-1]]) for w in ended)
+            found += [raw[4 * a : 4 * b] for a, b in zip([0, *ends], ends)]
+        return found
 
     def sentence_ends(self) -> np.ndarray:
         """For each id, whether its token ends a sentence or a line."""

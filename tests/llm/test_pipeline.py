@@ -22,6 +22,16 @@ def test_words_have_the_ids_of_the_whole_text():
     assert [ids.tolist() for ids in tokens.TokenEncoder(spec)(texts)] == want
 
 
+def test_rare_words_do_not_push_out_those_that_came_again(monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED_ONCE_CHARS", 500, raising=False)
+    monkeypatch.setattr(tokens, "REMEMBERED_CHARS", 500)
+    encode = tokens.TokenEncoder(tokens.tokenizer_spec())
+    texts = ["a river"] * 2 + [f"a river x{i}y" for i in range(300)]
+    ids = [next(iter(encode([t]))).tolist() for t in texts]
+    assert "river" in encode._known and len(encode._known) < 10
+    assert ids == [encode._ids([t])[0].tolist() for t in texts]
+
+
 @pytest.mark.parametrize("filled", [True, False])
 def test_every_text_that_stays_is_packed_once(spark, tmp_path, filled):
     rng = random.Random(1)
