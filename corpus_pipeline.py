@@ -15,33 +15,39 @@ from strata.llm.common import read_table, stored
 from strata.session import ensure_session
 
 
+def prepare(spark: SparkSession) -> None:
+    """Send whole texts to Python in batches of some megabytes, as each stage's
+    workers keep the memory that their largest batch took."""
+    ensure_session(spark).conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2000")
+
+
 def identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose language can be told."""
-    ensure_session(spark)
+    prepare(spark)
     return language.keep_identified(docs, language.learn_languages(docs))
 
 
 def distinct(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of equal texts."""
-    ensure_session(spark)
+    prepare(spark)
     return exact_dedup.drop_exact_duplicates(docs)
 
 
 def not_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near-duplicates."""
-    ensure_session(spark)
+    prepare(spark)
     return simhash.drop_near_duplicates(docs, **queries.SIMHASH)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents as often as the mix of sources takes them, shuffled."""
-    ensure_session(spark)
+    prepare(spark)
     return mixing.mix_sources(docs, **queries.MIX)
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Pieces of the packed sequences."""
-    ensure_session(spark)
+    prepare(spark)
     return queries.pack(docs)
 
 
