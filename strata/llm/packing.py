@@ -28,6 +28,12 @@ SENTENCE_CUT, HARD_CUT = 1.0, 8.0
 STRETCH_WINDOWS = 100
 
 
+def _merged(*ascending: np.ndarray) -> np.ndarray:
+    """The distinct numbers of sorted arrays; a stable sort only merges them."""
+    found = np.sort(np.concatenate(ascending), kind="stable")
+    return found[np.append(True, found[1:] != found[:-1])]
+
+
 def choose_cuts(doc_ends: np.ndarray, sentence_ends: np.ndarray, window: int) -> list[int]:
     """Where sequences end, the last at the stretch's end.
 
@@ -35,36 +41,39 @@ def choose_cuts(doc_ends: np.ndarray, sentence_ends: np.ndarray, window: int) ->
     two; the last one is split into such lengths where that is cheaper.
     """
     total = int(doc_ends[-1])
-    soft = np.unique(np.concatenate(([0], doc_ends, sentence_ends)))
+    soft = _merged([0], doc_ends, sentence_ends)
     soft = soft[soft <= total]
     # A full sequence may follow every end.
     wide = np.flatnonzero(np.diff(soft) > window)
     gaps = [np.arange(soft[i], soft[i + 1], window)[1:] for i in wide]
     hard = np.concatenate([soft + window, *gaps])
-    ends = np.unique(np.concatenate((soft, hard[hard < total])))
+    ends = _merged(soft, hard[hard < total])
     price = np.full(len(ends), HARD_CUT)
     price[np.searchsorted(ends, soft)] = SENTENCE_CUT
     price[np.searchsorted(ends, np.unique(np.concatenate(([0], doc_ends))))] = 0.0
 
-    at, cost = ends.tolist(), price.tolist()
-    best, back = [0.0] * len(at), [0] * len(at)
-    # The queue holds earlier ends, cheapest first: what each costs plus its place, and its index.
+    at = ends.tolist()
+    found, back = [0.0], [0]  # what each end costs plus its place, and the end before it
+    # The queue holds earlier ends, cheapest first; a new one costs more than the first.
     keys, index, head = [0.0], [0], 0
-    for j in range(1, len(at) - 1):
-        here = at[j]
-        while at[index[head]] < here - window:
-            head += 1
-        back[j] = index[head]
-        key = keys[head] + window + cost[j]
-        best[j] = key - here
-        while len(keys) > head and keys[-1] >= key:
+    cheapest, before, reach = 0.0, 0, window
+    for j, (here, step) in enumerate(zip(at[1:-1], (price[1:-1] + window).tolist()), 1):
+        if here > reach:
+            while at[index[head]] < here - window:
+                head += 1
+            cheapest, before = keys[head], index[head]
+            reach = at[before] + window
+        key = cheapest + step
+        found.append(key)
+        back.append(before)
+        while keys[-1] >= key:
             keys.pop()
             index.pop()
         keys.append(key)
         index.append(j)
     last = len(at) - 1
     first = int(np.searchsorted(ends, total - window))
-    choice = [(best[i] + min(window - (total - at[i]), HARD_CUT * ((total - at[i]).bit_count() - 1)), i) for i in range(first, last)]
+    choice = [(found[i] - at[i] + min(window - (total - at[i]), HARD_CUT * ((total - at[i]).bit_count() - 1)), i) for i in range(first, last)]
     _, j = min(choice)
     rest = total - at[j]
     if window - rest > HARD_CUT * (rest.bit_count() - 1):

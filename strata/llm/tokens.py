@@ -31,6 +31,18 @@ def _has_wide_space(text: str) -> bool:
     return wide or _RARE_SPACE.search(text) is not None
 
 
+def _strings(found: pa.StringArray) -> list[str]:
+    return found.to_numpy(zero_copy_only=False).tolist()
+
+
+def _copied(row: np.ndarray, ends: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The runs of ``row`` at each place, one after another, and where they begin
+    and end.  Run ``i`` lies between ``ends[i]`` and ``ends[i + 1]``."""
+    size = np.diff(ends)[place]
+    found = np.concatenate(([0], np.cumsum(size)))
+    return row[np.repeat(ends[place] - found[:-1], size) + np.arange(found[-1])], found
+
+
 def default_tokenizer() -> str:
     """The byte-level BPE file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -87,12 +99,8 @@ class TokenEncoder:
         lines = pa.array([("\n" + t.replace("\n", " \n")) for t, p in zip(texts, plain) if p], pa.string())
         split = pc.split_pattern(lines, " ")
         words = split.flatten().dictionary_encode()
-        place, ids = words.indices.to_numpy(), self._words(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        # Ids of all words in a row: each word's are copied from its place among the distinct ones.
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        begins, size = np.cumsum(sizes) - sizes, sizes[place]
-        ends = np.concatenate(([0], np.cumsum(size)))
-        row = np.frombuffer(b"".join(ids), dtype="<u4")[np.repeat(begins[place] - ends[:-1], size) + np.arange(ends[-1])]
+        row, ends = self._spell(words.dictionary)
+        row, ends = _copied(row, ends, words.indices.to_numpy())
         cuts = ends[split.offsets.to_numpy()].tolist()
         spelt = (row[a + 1 : b] for a, b in zip(cuts, cuts[1:]))
         whole = iter(self._ids([t for t, p in zip(texts, plain) if not p]))
@@ -101,6 +109,27 @@ class TokenEncoder:
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(c.ids, dtype="<u4") for c in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _spell(self, words: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of distinct words in a row, and where each word's begin and end.
+
+        Marks after a letter or digit are merged apart from it, so a word is
+        looked up without those that close it."""
+        stems = pc.ascii_rtrim(words, characters=string.punctuation if self._letters_apart else "")
+        stems = pc.if_else(pc.utf8_is_alnum(pc.utf8_slice_codeunits(stems, -1)), stems, words)
+        cut = pc.subtract(pc.binary_length(words), pc.binary_length(stems)).to_numpy()
+        closed = np.flatnonzero(cut)
+        closing = pa.array([w[-n:] for w, n in zip(_strings(words.take(pa.array(closed))), cut[closed].tolist())], pa.string()).dictionary_encode()
+        stems = stems.dictionary_encode()
+        parts = self._words(_strings(stems.dictionary))
+        # Each word is a stem and its marks; the last part is empty, for words without marks.
+        place = np.full((len(words), 2), len(parts) + len(closing.dictionary))
+        place[:, 0] = stems.indices.to_numpy()
+        place[closed, 1] = len(parts) + closing.indices.to_numpy()
+        parts += [*map(self._merged, _strings(closing.dictionary)), b""]
+        ends = np.cumsum([0, *map(len, parts)]) // 4
+        row, ends = _copied(np.frombuffer(b"".join(parts), dtype="<u4"), ends, place.ravel())
+        return row, ends[::2]
+
     def _words(self, words: list[str]) -> list[bytes]:
         """Ids of distinct words.  Those met for the first time are remembered
         apart, as most of them never come again."""
@@ -114,9 +143,8 @@ class TokenEncoder:
                 self._once_chars -= len(word)
                 continue
             self._once_chars += len(word)
-            letters = word.rstrip(string.punctuation)
-            if self._letters_apart and letters.isalpha():
-                self._once[word] = found[i] = self._merged(letters, word[len(letters) :])
+            if self._letters_apart and word.isalpha():
+                self._once[word] = found[i] = self._merged(" " + word)
             else:
                 others.append(i)
         for i, ids in zip(others, self._together([words[i] for i in others])):
@@ -127,14 +155,13 @@ class TokenEncoder:
             self._once, self._once_chars = {}, 0
         return found
 
-    def _merged(self, letters: str, marks: str) -> bytes:
-        """Ids of a blank, letters and the ASCII marks that follow them."""
-        if not letters.isascii():
-            letters = letters.encode().decode("latin-1").translate(_BYTE_LETTERS)
-        found = self._merge("\u0120" + letters)
-        if marks:
-            found += self._merge(marks)
-        return array("I", [token.id for token in found]).tobytes()
+    def _merged(self, piece: str) -> bytes:
+        """Ids of letters with the blank before them, or of marks."""
+        if piece.isascii():
+            piece = piece.replace(" ", "\u0120")
+        else:
+            piece = piece.encode().decode("latin-1").translate(_BYTE_LETTERS)
+        return array("I", [token.id for token in self._merge(piece)]).tobytes()
 
     def _together(self, words: list[str]) -> list[bytes]:
         """Ids of words encoded many in a row; the bytes that each token spells

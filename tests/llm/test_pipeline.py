@@ -32,6 +32,16 @@ def test_rare_words_do_not_push_out_those_that_came_again(monkeypatch):
     assert ids == [encode._ids([t])[0].tolist() for t in texts]
 
 
+def test_a_word_is_encoded_once_whatever_marks_close_it():
+    encode = tokens.TokenEncoder(tokens.tokenizer_spec())
+    texts = ["a river, a river. (river)", "river!? 7th; 7th river's river's. \u00e9t\u00e9: \u00e9t\u00e9 \u2026. -- ..", "river\u2026 river\u2026."]
+    ids = [found.tolist() for found in encode(texts)]
+    assert ids == [encode._ids([t])[0].tolist() for t in texts]
+    held = {*encode._known, *encode._once}
+    assert {"river", "7th", "river's", "\u00e9t\u00e9", "river\u2026."} <= held
+    assert not held & {"river,", "river.", "river!?", "7th;", "river's.", "\u00e9t\u00e9:"}
+
+
 @pytest.mark.parametrize("filled", [True, False])
 def test_every_text_that_stays_is_packed_once(spark, tmp_path, filled):
     rng = random.Random(1)
